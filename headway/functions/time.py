@@ -21,7 +21,7 @@ def local_date(epoch_seconds, tz: str = DEFAULT_TZ) -> Column:
     Goes through TIMESTAMP_NTZ so the result is the same in every session time zone,
     including across daylight-saving changes.
     """
-    wall_utc = F.timestampadd("SECOND", _col(epoch_seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
+    wall_utc = F.timestamp_add("SECOND", _col(epoch_seconds), F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"))
     return F.to_date(F.convert_timezone(F.lit("UTC"), F.lit(tz), wall_utc))
 
 
