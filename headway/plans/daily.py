@@ -13,6 +13,7 @@ from headway.operators.metrics import route_daily_metrics
 from headway.sinks.partitions import overwrite_days
 from headway.sources.days import read_days
 from headway.sources.landing import parse_trip_updates, trip_update_lines
+from headway.functions.time import parse_day
 
 
 def landing_dates(lines: DataFrame) -> list[dt.date]:
@@ -49,3 +50,98 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, dates,
     """
     silver = read_days(spark, silver_path, schemas.SILVER, dates)
     return overwrite_days(route_daily_metrics(silver, exact=exact), gold_path, dates)
+
+
+# ---- the whole daily run -------------------------------------------------------------------
+
+STEPS = ("gate", "validate", "clean", "aggregate", "publish", "reconcile")
+
+
+def _count_by_date(df: DataFrame) -> dict[dt.date, int]:
+    """Small per-date counts, collected (one row per date)."""
+    return {r.service_date: r.n for r in df.groupBy("service_date").agg(F.count("*").alias("n")).collect()}
+
+
+def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: DataFrame, silver_path: str,
+             gold_path: str, serving_path: str, problems_path: str, dates=None, min_files: int = 1,
+             min_rows: int = 1) -> DataFrame:
+    """Gate, validate, clean, aggregate, publish and reconcile many dates in one application.
+
+    Each date stops at its first failed step. Every step works on all dates that
+    are still going at once (one Spark job per step, not per date), and the
+    only driver-side data are per-date counts. Problems of every step are kept
+    as rows under ``problems_path`` (partitioned by date and step); silver and
+    gold are written only for dates that pass validation, and the serving
+    table changes only for dates that reach publish. Returns one row per date:
+    ``failed_step``, ``n_problems`` and ``n_gold_rows`` (NULL unless published).
+    """
+    from headway.operators import quality
+    from headway.sinks.warehouse import publish_days, read_serving
+
+    if dates is None:
+        span = quality.requested_dates(files.select(parse_day("landing_date").alias("service_date")))
+        dates = sorted(r.service_date for r in span.collect())
+    dates = sorted(dates)
+    if not dates:
+        return spark.createDataFrame([], "service_date date, failed_step string, n_problems bigint, "
+                                         "n_gold_rows bigint")
+    dates_df = spark.createDataFrame([(d,) for d in dates], "service_date date")
+    outcome: dict[dt.date, tuple[str | None, int, int | None]] = {}
+
+    def keep_problems(df: DataFrame, step: str) -> None:
+        overwrite_days(df.withColumn("step", F.lit(step)), f"{problems_path.rstrip('/')}/step={step}", going,
+                       clear_empty=True)
+
+    # gate: a completion marker must exist
+    marked = {r.service_date for r in quality.marked_days(markers).join(dates_df, "service_date", "left_semi")
+              .collect()}
+    for d in dates:
+        if d not in marked:
+            outcome[d] = ("gate", 1, None)
+    going = [d for d in dates if d not in outcome]
+
+    # validate
+    if going:
+        going_df = spark.createDataFrame([(d,) for d in going], "service_date date")
+        problems = quality.validate_landing(going_df, files, lines, markers, min_files, min_rows)
+        problems = problems.checkpoint(eager=True)
+        keep_problems(problems, "validate")
+        for d, n in _count_by_date(problems).items():
+            outcome[d] = ("validate", n, None)
+    going = [d for d in going if d not in outcome]
+
+    # clean and aggregate
+    if going:
+        bronze_to_silver(lines, silver_path, going)
+        silver_to_gold(spark, silver_path, gold_path, going)
+
+    # publish: refuse dates whose gold is empty
+    if going:
+        gold = read_days(spark, gold_path, schemas.GOLD, going)
+        report = publish_days(gold, serving_path, going)
+        for r in report.where(F.col("status") == "refused").collect():
+            outcome[r.service_date] = ("publish", 1, None)
+    published = [d for d in going if d not in outcome]
+
+    # reconcile the serving table with gold
+    gold_rows: dict[dt.date, int] = {}
+    if published:
+        pub_df = spark.createDataFrame([(d,) for d in published], "service_date date")
+        gold = read_days(spark, gold_path, schemas.GOLD, published)
+        gold_rows = _count_by_date(gold)
+        expected = gold.groupBy("service_date").agg(F.count("*").alias("expected_rows"))
+        profile = quality.null_profile(read_serving(spark, serving_path), pub_df)
+        problems = quality.reconcile_load(profile, expected).checkpoint(eager=True)
+        going = published
+        keep_problems(problems.select("service_date", "check_name", F.col("column_name").alias("file_name"),
+                                      "observed", "expected"), "reconcile")
+        for d, n in _count_by_date(problems).items():
+            outcome[d] = ("reconcile", n, None)
+
+    rows = []
+    for d in dates:
+        step, n, _ = outcome.get(d, (None, 0, None))
+        n_gold = gold_rows.get(d, 0) if d in published else None
+        rows.append((d, step, n, n_gold))
+    return spark.createDataFrame(rows, "service_date date, failed_step string, n_problems bigint, "
+                                       "n_gold_rows bigint")

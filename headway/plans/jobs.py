@@ -14,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import schemas
 from pyspark.sql import functions as F
 
-from headway.operators import inventory, metrics, quality, status
-from headway.plans import daily
-from headway.session import work_path
+from headway.operators import feeds, inventory, metrics, quality, status
+from headway.plans import daily, ingest
+from headway.session import shared_root, work_path
+from headway.sinks import warehouse
+from headway.sinks.landing import read_landed
 from headway.sources.days import read_days
 from headway.sources.landing import parse_trip_updates
 from headway.sources.tables import read_table
@@ -157,3 +159,45 @@ def reconcile_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     dates = _landing_span(lines)
     profile = quality.null_profile(_published(spark, tables_dir), dates)
     return quality.reconcile_load(profile, gold_row_counts(daily.silver_frame(lines)))
+
+
+# ---- snapshot archive and ingest -----------------------------------------------------------
+
+def _snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "feed_snapshots")
+
+
+def decode_feed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode every archived payload and summarise it."""
+    return feeds.decode_summary(feeds.decode_snapshots(_snapshots(spark, tables_dir)))
+
+
+def snapshot_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Snapshots archived more than once."""
+    return feeds.snapshot_duplicates(feeds.decode_snapshots(_snapshots(spark, tables_dir), keep_content=True))
+
+
+def _ingest_one(spark: SparkSession, tables_dir: str, feed_type: str) -> DataFrame:
+    shared_root(spark)
+    root = work_path(spark, "landing")
+    ingest.ingest_snapshots(_snapshots(spark, tables_dir), root, (feed_type,))
+    return read_landed(spark, root, feed_type)
+
+
+def ingest_trip_updates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every archived trip-update snapshot once and return the landed records."""
+    return _ingest_one(spark, tables_dir, "trip_updates")
+
+
+def ingest_vehicle_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every archived vehicle-position snapshot once and return the landed records."""
+    return _ingest_one(spark, tables_dir, "vehicle_positions")
+
+
+# ---- handing results to the warehouse ------------------------------------------------------
+
+def stage_days(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Build silver and gold for every landing date, stage gold by date, return the manifest."""
+    _, gold_path, dates = _silver_and_gold(spark, tables_dir)
+    gold = read_days(spark, gold_path, schemas.GOLD, dates)
+    return warehouse.stage_days(gold, work_path(spark, "staging"), dates)

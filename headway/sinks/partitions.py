@@ -12,8 +12,17 @@ def _as_date(d) -> dt.date:
     return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))
 
 
+def _observed_dates(obs: Observation, out: DataFrame, partition_col: str) -> set[dt.date]:
+    try:
+        return {_as_date(d) for d in (obs.get.get("dates") or [])}
+    except Exception:
+        # The optimizer drops the observation when the input is provably empty;
+        # asking the (then empty) frame directly is cheap.
+        return {_as_date(r[0]) for r in out.select(partition_col).distinct().collect()}
+
+
 def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "service_date",
-                   max_records_per_file: int = 5_000_000) -> list[dt.date]:
+                   max_records_per_file: int = 5_000_000, clear_empty: bool = True) -> list[dt.date]:
     """Replace exactly the requested ``dates`` of the table at ``path`` with ``df``'s rows.
 
     Rows of other dates in ``df`` are ignored and other dates in the table stay as
@@ -21,7 +30,8 @@ def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "servic
     written with dynamic partition overwrite in one job; the set of dates that got
     rows is observed during that same write, and every requested date without
     rows is then overwritten with an empty result, so it ends empty instead of
-    keeping stale rows. Returns the dates that received rows.
+    keeping stale rows (unless ``clear_empty`` is false, which keeps their old
+    rows). Returns the dates that received rows.
     """
     requested = sorted({_as_date(d) for d in dates})
     col = F.col(partition_col)
@@ -34,11 +44,11 @@ def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "servic
         .option("maxRecordsPerFile", max_records_per_file)
         .partitionBy(partition_col)
         .parquet(path))
-    written = {_as_date(d) for d in (obs.get.get("dates") or [])}
+    written = _observed_dates(obs, out, partition_col)
     empty_schema = df.drop(partition_col).schema
     spark = df.sparkSession
     for d in requested:
-        if d not in written:
+        if clear_empty and d not in written:
             spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
                 f"{path.rstrip('/')}/{partition_col}={d.isoformat()}")
     return sorted(written)
