@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import schemas
 from pyspark.sql import functions as F
 
-from headway.operators import feeds, inventory, metrics, quality, status
+from headway.operators import feeds, inventory, lateness, metrics, quality, status
 from headway.plans import daily, ingest
 from headway.session import shared_root, work_path
 from headway.sinks import warehouse
@@ -201,3 +201,8 @@ def stage_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     _, gold_path, dates = _silver_and_gold(spark, tables_dir)
     gold = read_days(spark, gold_path, schemas.GOLD, dates)
     return warehouse.stage_days(gold, work_path(spark, "staging"), dates)
+
+
+def late_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows the live stream drops as late, per window and route, recomputed in batch."""
+    return lateness.late_rows_dropped(_files(spark, tables_dir), _lines(spark, tables_dir))

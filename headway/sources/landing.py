@@ -24,20 +24,10 @@ DAY_DIR = r"([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$"
 
 
 def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
-    """List the landing folder without reading file contents.
-
-    Spark hides names starting with ``_`` or ``.`` (markers, temp files), so only
-    finished files are listed; zero-byte files are included.
-    """
-    raw = (spark.read.format("binaryFile").load(f"{root.rstrip('/')}/*/*")
-           .select("path", "length", "modificationTime"))
-    return raw.select(
-        F.regexp_extract("path", DAY_DIR, 0).alias("path"),
-        F.regexp_extract("path", DAY_DIR, 1).alias("landing_date"),
-        F.regexp_extract("path", DAY_DIR, 2).alias("file_name"),
-        F.col("length").alias("size_bytes"),
-        F.col("modificationTime").alias("landed_at"),
-    )
+    """List the landing folder without reading file contents (zero-byte and temp files included)."""
+    from headway.sources.listing import register
+    register(spark)
+    return spark.read.format("landing_listing").load(root)
 
 
 def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
