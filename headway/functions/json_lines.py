@@ -16,9 +16,9 @@ it would turn any JSON value into text for a string field, so string fields
 are additionally checked against the VARIANT's type.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 BLANK_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]*$"
 OBJECT_START = r"^[ \t\n\r]*\{"
@@ -47,69 +47,75 @@ def line_kind(line="line") -> Column:
             .otherwise(F.lit("object")))
 
 
-def parse_object(line="line") -> Column:
-    """VARIANT of a strict JSON-object line, else NULL."""
-    c = _col(line)
-    return F.when(line_kind(c) == "object", F.try_parse_json(c))
-
-
-def _path(key: str) -> str:
-    return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
-
-
-def _value(v, key: str) -> Column:
-    return F.variant_get(_col(v), _path(key), "variant")
-
+def with_parses(df: DataFrame, keep: list[str], fields=None, line: str = "line") -> DataFrame:
+    """Select ``keep`` and ``line`` plus the parses every later step reads: ``_v`` (the
+    VARIANT), ``_n`` (the trailing-text test) and, given ``fields``, ``_r`` (typed).
+
+    Keeping them as columns of one projection means each is computed once per
+    line: the optimizer does not inline an expensive column that is read
+    several times, and it never pushes a projection below an earlier shuffle,
+    so the parsing runs wherever the rows were spread to.
+    """
+    c = F.col(line)
+    cols = [*keep, c.alias("line"), F.try_parse_json(c).alias("_v"),
+            F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))).alias("_n")]
+    if fields is not None:
+        schema = StructType([StructField(n, t) for n, t in fields])
+        # An explicit mode keeps one parse for all fields (Spark splits option-less
+        # from_json calls into one parse per field read).
+        cols.append(F.from_json(c, schema, {"mode": "PERMISSIVE"}).alias("_r"))
+    return df.select(*cols)
+
+
+def parsed_kind() -> Column:
+    """'blank', 'invalid_json', 'not_object' or 'object', from ``with_parses`` columns."""
+    line = F.col("line")
+    return (F.when(line.isNull() | is_blank(line), F.lit("blank"))
+            .when(F.col("_v").isNull() | ~F.coalesce(F.col("_n") == 2, F.lit(False)), F.lit("invalid_json"))
+            .when(~line.rlike(OBJECT_START), F.lit("not_object"))
+            .otherwise(F.lit("object")))
 
-def field_present(v, key: str) -> Column:
-    """The object has ``key`` at top level (a null value counts as present)."""
-    return _value(v, key).isNotNull()
 
+def parsed_fields(fields) -> list[Column]:
+    """Typed columns from ``with_parses`` columns: ``_r`` gives the value, ``_v`` the JSON type
+    check for string fields."""
+    out = []
+    for name, t in fields:
+        if isinstance(t, StringType):
+            out.append(F.when(F.schema_of_variant(_value("_v", name)) == "STRING", F.col("_r")[name]).alias(name))
+        else:
+            out.append(F.col("_r")[name].alias(name))
+    return out
 
-def int_field(v, key: str, sql_type: str = "int") -> Column:
-    """Integer literal under ``key`` if it fits ``sql_type``; strings, fractions, booleans give NULL."""
-    return F.when(F.schema_of_variant(_value(v, key)) == "BIGINT",
-                  F.try_variant_get(_col(v), _path(key), sql_type))
 
+def select_where(df: DataFrame, cond: Column, cols) -> DataFrame:
+    """``cols`` of the rows of ``df`` where ``cond`` holds, as a generator.
 
-def float_field(v, key: str) -> Column:
-    """Any JSON number under ``key`` as a DOUBLE; other types give NULL."""
-    t = F.schema_of_variant(_value(v, key))
-    return F.when((t == "BIGINT") | (t == "DOUBLE") | t.startswith("DECIMAL"),
-                  F.try_variant_get(_col(v), _path(key), "double"))
+    Unlike a filter, this is not pushed below an earlier projection or shuffle,
+    so a condition over parsed columns is evaluated on columns already computed,
+    in parallel, instead of re-parsing in the scan.
+    """
+    picked = df.select(*cols)
+    struct_type = picked.schema
+    empty = F.array().cast(ArrayType(struct_type))
+    rows = F.when(cond, F.array(F.struct(*[F.col(c) if isinstance(c, str) else c for c in cols])))
+    return df.select(F.inline(rows.otherwise(empty)))
 
 
-def str_field(v, key: str) -> Column:
-    """JSON string under ``key``, kept exactly; other types give NULL."""
-    return F.when(F.schema_of_variant(_value(v, key)) == "STRING",
-                  F.variant_get(_col(v), _path(key), "string"))
+def records(df: DataFrame, keep: list[str], fields, line: str = "line") -> DataFrame:
+    """``keep`` plus the typed ``fields`` of every strict JSON-object line; other lines give no row."""
+    parsed = with_parses(df, keep, fields, line)
+    return select_where(parsed, parsed_kind() == "object", [*keep, *parsed_fields(fields)])
 
 
-def typed_field(v, key: str, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType):
-        return str_field(v, key)
-    if isinstance(data_type, LongType):
-        return int_field(v, key, "bigint")
-    if isinstance(data_type, IntegerType):
-        return int_field(v, key, "int")
-    if isinstance(data_type, DoubleType):
-        return float_field(v, key)
-    raise TypeError(f"unsupported field type {data_type}")
+def _path(key: str) -> str:
+    return "$['" + key.replace("\\", "\\\\").replace("'", "\\'") + "']"
 
 
-def record_fields(v, fields) -> list[Column]:
-    """Typed columns for ``fields`` (a list of (name, type)) read from VARIANT ``v`` alone."""
-    return [typed_field(v, name, t).alias(name) for name, t in fields]
+def _value(v, key: str) -> Column:
+    return F.variant_get(_col(v), _path(key), "variant")
 
 
-def typed_record(line, v, fields) -> list[Column]:
-    """Typed columns for ``fields`` of a strict JSON-object ``line`` whose VARIANT is ``v``."""
-    schema = StructType([StructField(n, t) for n, t in fields])
-    rec = F.from_json(_col(line), schema)
-    out = []
-    for name, t in fields:
-        if isinstance(t, StringType):
-            out.append(F.when(F.schema_of_variant(_value(v, name)) == "STRING", rec[name]).alias(name))
-        else:
-            out.append(rec[name].alias(name))
-    return out
+def field_present(v, key: str) -> Column:
+    """The object has ``key`` at top level (a null value counts as present)."""
+    return _value(v, key).isNotNull()

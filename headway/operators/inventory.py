@@ -9,7 +9,7 @@ from headway.functions.names import feed_epoch, feed_type_of, is_feed_file
 from headway.functions.time import parse_day
 from headway.operators.clean import DEDUPE_KEYS, REQUIRED_DAILY, has_required
 from headway.operators.quality import classified_lines
-from headway.functions.json_lines import typed_record
+from headway.functions.json_lines import parsed_fields, select_where
 from headway import schemas
 
 # The live stream tolerates this much disorder before it drops rows (its watermark delay).
@@ -59,11 +59,8 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
     n_lines = n_blank + n_unparsed + n_records, and
     n_records = n_missing_required + n_duplicates + n_silver.
     """
-    kinds = classified_lines(lines)
-    fields = [f for f in schemas.TRIP_UPDATE_FIELDS]
-    recs = kinds.select("service_date", "kind",
-                        F.when(F.col("kind") == "object", F.try_parse_json("line")).alias("_v"), "line")
-    typed = recs.select("service_date", "kind", *typed_record("line", "_v", fields))
+    kinds = classified_lines(lines, schemas.TRIP_UPDATE_FIELDS)
+    typed = kinds.select("service_date", "kind", *parsed_fields(schemas.TRIP_UPDATE_FIELDS))
     typed = typed.withColumn("delay_sec", F.coalesce("arrival_delay", "departure_delay")).withColumn(
         "_kept", (F.col("kind") == "object") & has_required(REQUIRED_DAILY))
     per_day = typed.groupBy("service_date").agg(
@@ -73,7 +70,8 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
         F.count_if(F.col("kind") == "object").alias("n_records"),
         F.count_if((F.col("kind") == "object") & ~F.col("_kept")).alias("n_missing_required"),
     )
-    survivors = (typed.where("_kept").groupBy(*DEDUPE_KEYS).agg(F.lit(1).alias("_one"))
+    kept = select_where(typed, F.col("_kept"), list(DEDUPE_KEYS))
+    survivors = (kept.groupBy(*DEDUPE_KEYS).agg(F.lit(1).alias("_one"))
                  .groupBy("service_date").agg(F.count("*").alias("n_silver")))
     out = per_day.join(survivors, "service_date", "left").withColumn(
         "n_silver", F.coalesce("n_silver", F.lit(0)).cast("bigint"))

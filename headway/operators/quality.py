@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from headway.functions.json_lines import field_present, line_kind
+from headway.functions.json_lines import field_present, parsed_kind, select_where, with_parses
 from headway.functions.names import is_trip_file
 from headway.functions.time import parse_day
 from headway.sources.landing import spread, trip_update_lines
@@ -30,11 +30,19 @@ def _violations(df: DataFrame) -> DataFrame:
     return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in types.items()])
 
 
-def classified_lines(lines: DataFrame) -> DataFrame:
-    """Trip-update lines with ``service_date`` and ``kind`` (blank, invalid_json, not_object, object)."""
-    return spread(trip_update_lines(lines)).select(
-        parse_day("landing_date").alias("service_date"), "file_name", "line_no", "line",
-        line_kind("line").alias("kind"))
+def classified_lines(lines: DataFrame, fields=None) -> DataFrame:
+    """Trip-update lines with ``service_date``, ``kind`` (blank, invalid_json, not_object,
+    object) and the parse columns ``_v`` (and ``_r`` when ``fields`` are given).
+
+    Select rows from it with ``select_where`` (or aggregate with ``count_if``):
+    a plain filter on ``kind`` would be pushed down and parse the text again.
+    """
+    dated = spread(trip_update_lines(lines)).select(
+        parse_day("landing_date").alias("service_date"), "file_name", "line_no", "line")
+    parsed = with_parses(dated, ["service_date", "file_name", "line_no"], fields)
+    extra = ["_r"] if fields is not None else []
+    return parsed.select("service_date", "file_name", "line_no", "line", parsed_kind().alias("kind"), "_v",
+                         *extra)
 
 
 def requested_dates(days: DataFrame, col: str = "service_date", extra_days: int = 0) -> DataFrame:
@@ -68,11 +76,20 @@ def check_day_ready(dates: DataFrame, files: DataFrame, markers: DataFrame) -> D
     ).where(F.col("check_name").isNotNull())
 
 
+def _bad_lines(kinds: DataFrame) -> DataFrame:
+    return select_where(kinds, F.col("kind").isin("invalid_json", "not_object"),
+                        ["service_date", "file_name", "line_no", F.col("kind").alias("check_name")])
+
+
+def _missing(kinds: DataFrame, required) -> DataFrame:
+    keyed = select_where(kinds, F.col("kind") == "object",
+                         ["service_date", "file_name", "line_no", missing_keys("_v", required).alias("missing_keys")])
+    return keyed.where(F.size("missing_keys") > 0)
+
+
 def check_json_lines(lines: DataFrame) -> DataFrame:
     """Every non-blank trip-update line that is not strict JSON, or is JSON but not an object."""
-    kinds = classified_lines(lines)
-    return kinds.where(F.col("kind").isin("invalid_json", "not_object")).select(
-        "service_date", "file_name", "line_no", F.col("kind").alias("check_name"))
+    return _bad_lines(classified_lines(lines))
 
 
 def missing_keys(v, required=REQUIRED_KEYS) -> F.Column:
@@ -83,18 +100,14 @@ def missing_keys(v, required=REQUIRED_KEYS) -> F.Column:
 
 def check_required_keys(lines: DataFrame, required=REQUIRED_KEYS) -> DataFrame:
     """Every trip-update object lacking a required key, with the missing names sorted."""
-    objs = classified_lines(lines).where(F.col("kind") == "object")
-    found = objs.select("service_date", "file_name", "line_no",
-                        missing_keys(F.try_parse_json("line"), required).alias("missing_keys"))
-    return found.where(F.size("missing_keys") > 0)
+    return _missing(classified_lines(lines), required)
 
 
 def volume_counts(files: DataFrame, lines: DataFrame) -> DataFrame:
     """Per landing date of ``files``: trip-update files (zero-byte included) and object lines."""
     per_file = files.groupBy(parse_day("landing_date").alias("service_date")).agg(
         F.count_if(is_trip_file("file_name")).alias("n_files"))
-    rows = (classified_lines(lines).where(F.col("kind") == "object")
-            .groupBy("service_date").agg(F.count("*").alias("n_rows")))
+    rows = classified_lines(lines).groupBy("service_date").agg(F.count_if(F.col("kind") == "object").alias("n_rows"))
     return (per_file.where(F.col("service_date").isNotNull())
             .join(rows, "service_date", "left")
             .select("service_date", "n_files", F.coalesce("n_rows", F.lit(0)).cast("bigint").alias("n_rows")))
@@ -120,18 +133,14 @@ def validate_landing(dates: DataFrame, files: DataFrame, lines: DataFrame, marke
     gate = check_day_ready(dates, files, markers)
     present = dates.join(landing_days(files), "service_date", "left_semi")
 
-    kinds = classified_lines(lines).join(present, "service_date", "left_semi")
-    bad_lines = kinds.where(F.col("kind").isin("invalid_json", "not_object")).select(
-        "service_date", F.col("kind").alias("check_name"), "file_name", "line_no")
-    keyed = (kinds.where(F.col("kind") == "object")
-             .select("service_date", "file_name", "line_no",
-                     missing_keys(F.try_parse_json("line"), required).alias("missing_keys"))
-             .where(F.size("missing_keys") > 0)
-             .withColumn("check_name", F.lit("missing_keys")))
+    kinds = classified_lines(lines)
+    bad_lines = _bad_lines(kinds).join(present, "service_date", "left_semi")
+    keyed = _missing(kinds, required).join(present, "service_date", "left_semi").withColumn(
+        "check_name", F.lit("missing_keys"))
 
     per_file = files.groupBy(parse_day("landing_date").alias("service_date")).agg(
         F.count_if(is_trip_file("file_name")).alias("n_files"))
-    n_rows = kinds.where(F.col("kind") == "object").groupBy("service_date").agg(F.count("*").alias("n_rows"))
+    n_rows = kinds.groupBy("service_date").agg(F.count_if(F.col("kind") == "object").alias("n_rows"))
     counts = (present.join(per_file, "service_date", "left").join(n_rows, "service_date", "left")
               .select("service_date", F.coalesce("n_files", F.lit(0)).alias("n_files"),
                       F.coalesce("n_rows", F.lit(0)).alias("n_rows")))

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import schemas
-from headway.functions.json_lines import parse_object, typed_record
+from headway.functions.json_lines import records
 from headway.functions.names import is_trip_file
 from headway.functions.time import parse_day
 
@@ -69,11 +69,8 @@ def spread(df: DataFrame) -> DataFrame:
 
 
 def _parse(lines: DataFrame, fields) -> DataFrame:
-    v = parse_object("line")
-    parsed = spread(lines).select(parse_day("landing_date").alias("service_date"), "file_name", "line_no", "line",
-                                  v.alias("_v"))
-    return (parsed.where(F.col("_v").isNotNull())
-            .select("service_date", "file_name", "line_no", *typed_record("line", "_v", fields)))
+    dated = spread(lines).select(parse_day("landing_date").alias("service_date"), "file_name", "line_no", "line")
+    return records(dated, ["service_date", "file_name", "line_no"], fields)
 
 
 def parse_trip_updates(lines: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from headway import schemas
-from headway.functions.json_lines import parse_object, typed_record
+from headway.functions.json_lines import records
 from headway.functions.names import TRIP_FILE_PATTERN
 from headway.operators.metrics import live_rows, windowed_avg_delay
 
@@ -38,9 +38,7 @@ def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_pe
     raw = reader.text(f"{landing_root.rstrip('/')}/*/trip_updates_*.json")
     lines = raw.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"))
     lines = lines.where(F.col("file_name").rlike(TRIP_FILE_PATTERN))
-    v = parse_object("line")
-    recs = lines.select("line", v.alias("_v")).where(F.col("_v").isNotNull())
-    return recs.select(*typed_record("line", "_v", schemas.TRIP_UPDATE_FIELDS))
+    return records(lines, [], schemas.TRIP_UPDATE_FIELDS)
 
 
 def upsert_windows(hot_path: str):
