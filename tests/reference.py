@@ -1,4 +1,6 @@
-"""Compare a Spark result with DuckDB reference SQL as multisets of normalised rows."""
+"""Compare a Spark result with DuckDB reference SQL as multisets of normalised rows.
+
+Instants are compared as epoch microseconds and doubles to six decimals."""
 
 from __future__ import annotations
 
