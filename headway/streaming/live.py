@@ -5,11 +5,12 @@ watermark -> tumbling window aggregate (update mode) -> foreachBatch upsert into
 the hot table. A restart resumes from the checkpoint: file offsets, window
 state and the watermark all carry over.
 
-Hot table layout: partitioned by the window's epoch seconds and a route key
-('r' + route id), with the real ``window_start``, ``window_end`` and ``route_id``
-kept as data columns. Directory names therefore never lose information: ''
-and '01' stay strings, and the repeated hour when clocks go back maps to two
-distinct windows.
+Hot table layout: partitioned by the epoch hour of the window start, with the
+real ``window_start``, ``window_end`` and ``route_id`` kept as data columns. Keys
+never pass through directory names, so '' and '01' stay strings and the
+repeated hour when clocks go back maps to two distinct windows. A day makes
+24 partitions instead of one directory per window and route; each micro-batch
+merges its changed rows into the hours it touches.
 """
 
 from __future__ import annotations
@@ -24,9 +25,14 @@ from headway import schemas
 from headway.functions.json_lines import records
 from headway.functions.names import TRIP_FILE_PATTERN
 from headway.operators.metrics import live_rows, windowed_avg_delay
+from headway.session import shared_root
+from pyspark.sql.types import LongType, StructField, StructType
 
 WINDOW = "5 minutes"
 WATERMARK = "2 minutes"
+HOT_COLUMNS = [f.name for f in schemas.HOT.fields]
+# The live state is routes x open windows, so a few state partitions suffice at any input size.
+STATE_PARTITIONS = 4
 
 
 def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = 1
@@ -44,28 +50,45 @@ def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_pe
 def upsert_windows(hot_path: str):
     """foreachBatch writer: replace exactly the (window, route) rows present in a micro-batch.
 
-    Update mode emits the full current value of every changed key, so a replayed
-    batch writes the same values again and the batch id can be ignored.
+    Update mode emits the full current value of every changed key. The rows of
+    the touched hours that the batch does not change are read back and kept;
+    the merged hours are checkpointed (they are small) so that overwriting them
+    does not read the files being replaced. A replayed batch writes the same
+    values again, so the batch id is not needed.
     """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        keyed = batch.select(
-            "window_start", "window_end", "route_id", "avg_delay_sec", "n_predictions",
-            F.unix_seconds("window_start").alias("window_epoch"),
-            F.concat(F.lit("r"), F.col("route_id")).alias("route_key"))
-        (keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("window_epoch", "route_key").parquet(hot_path))
+        spark = batch.sparkSession
+        changed = batch.select(*HOT_COLUMNS).withColumn("hour_epoch", _hour_epoch()).persist()
+        hours = [r.hour_epoch for r in changed.select("hour_epoch").distinct().collect()]
+        if not hours:
+            changed.unpersist()
+            return
+        kept = (read_hot(spark, hot_path, with_hour=True).where(F.col("hour_epoch").isin(hours))
+                .join(changed.select("window_start", "route_id"), ["window_start", "route_id"], "left_anti"))
+        merged = kept.unionByName(changed).checkpoint(eager=True)
+        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("hour_epoch").parquet(hot_path))
+        changed.unpersist()
 
     return write_batch
 
 
-def read_hot(spark: SparkSession, hot_path: str) -> DataFrame:
+def _hour_epoch() -> F.Column:
+    s = F.unix_seconds("window_start")
+    return s - F.pmod(s, F.lit(3600))
+
+
+def read_hot(spark: SparkSession, hot_path: str, with_hour: bool = False) -> DataFrame:
     """The hot table's rows with their real keys."""
+    schema = StructType(schemas.HOT.fields + [StructField("hour_epoch", LongType())])
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(hot_path)
     if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        return spark.createDataFrame([], schemas.HOT)
-    return spark.read.schema(schemas.HOT).parquet(hot_path).select(*[f.name for f in schemas.HOT.fields])
+        df = spark.createDataFrame([], schema)
+    else:
+        df = spark.read.schema(schema).parquet(hot_path)
+    return df if with_hour else df.select(*HOT_COLUMNS)
 
 
 @dataclass
@@ -77,12 +100,40 @@ class LiveRun:
     progress: list = field(default_factory=list)
 
 
+# Settings a stream takes at its start: progress kept for the dropped-row report, state
+# partitions (fixed by the first run's checkpoint), and no extra batches that only evict
+# state (update mode emits nothing for them; lateness depends only on data batches).
+# With a single stateful operator, late rows are judged against the watermark of all
+# earlier micro-batches; the multi-operator mode would judge them against the watermark
+# one batch older and so keep rows that arrive after their window has closed.
+STREAM_CONF = {
+    "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    "spark.sql.streaming.numRecentProgressUpdates": "1000000",
+    "spark.sql.shuffle.partitions": str(STATE_PARTITIONS),
+    "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+}
+
+
+def _start_with(spark: SparkSession, conf: dict, start):
+    """Run ``start()`` with ``conf`` set, then restore the session's own values."""
+    before = {k: spark.conf.get(k, None) for k in conf}
+    for k, v in conf.items():
+        spark.conf.set(k, v)
+    try:
+        return start()
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
+
+
 def start_live_route_delay(spark: SparkSession, landing_root: str, hot_path: str, checkpoint: str,
                            trigger_seconds: int | None = 30, max_files_per_trigger: int | None = None,
                            window: str = WINDOW, watermark: str = WATERMARK) -> StreamingQuery:
     """Start the continuous live job (``trigger_seconds=None`` processes what is there and stops)."""
-    # Keep every micro-batch's progress, so dropped-row counts cover the whole run.
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", "1000000")
+    shared_root(spark)
     rows = live_rows(read_trip_update_stream(spark, landing_root, max_files_per_trigger))
     agg = windowed_avg_delay(rows, window, watermark)
     writer = (agg.writeStream.outputMode("update").foreachBatch(upsert_windows(hot_path))
@@ -91,7 +142,7 @@ def start_live_route_delay(spark: SparkSession, landing_root: str, hot_path: str
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return writer.start()
+    return _start_with(spark, STREAM_CONF, writer.start)
 
 
 def run_available(query: StreamingQuery) -> LiveRun:

@@ -128,3 +128,24 @@ def test_ingest_stream_lands_repeated_snapshots_once(spark, scratch):
     assert [r.archive_path for r in bad] == ["archive/trip_updates/2026-01-15/b.pb"]
     from headway.sinks.landing import read_landed
     assert read_landed(spark, landing, "trip_updates").count() == 1
+
+
+def test_lateness_uses_the_watermark_of_all_earlier_batches(spark, scratch):
+    # After feed times T0+1000 and T0+2000 the watermark is T0+1880, so the window of a
+    # row at T0+1300 (ending T0+1500) has closed, although it was open one batch earlier.
+    landing = f"{scratch}/landing"
+    layout = []
+    for i, offset in enumerate([1000, 2000, 1300]):
+        name = f"trip_updates_{T0 + offset}.json"
+        land(landing, "2026-01-15", name, [rec(T0 + offset)], i)
+        layout.append(("2026-01-15", name, [rec(T0 + offset)], i))
+    run = live.live_route_delay(spark, landing, f"{scratch}/hot", f"{scratch}/ck")
+    starts = sorted(r.w for r in live.read_hot(spark, f"{scratch}/hot").select(
+        F.unix_seconds("window_start").alias("w")).collect())
+    assert starts == [T0 + 900, T0 + 1800]
+    assert run.rows_dropped_late == 1
+    files = files_frame(spark, [(d, n, 1, dt.datetime.fromtimestamp(BASE + o, dt.timezone.utc))
+                                for d, n, _, o in layout])
+    lines = lines_frame(spark, [(d, n, i + 1, line) for d, n, ls, _ in layout for i, line in enumerate(ls)])
+    dropped = late_rows_dropped(files, lines).select(F.unix_seconds("window_start").alias("w"), "n_dropped")
+    assert [tuple(r) for r in dropped.collect()] == [(T0 + 1200, 1)]
