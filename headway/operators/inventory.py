@@ -9,7 +9,7 @@ from headway.functions.names import feed_epoch, feed_type_of, is_feed_file
 from headway.functions.time import parse_day
 from headway.operators.clean import DEDUPE_KEYS, REQUIRED_DAILY, has_required
 from headway.operators.quality import classified_lines
-from headway.functions.json_lines import parsed_fields, select_where
+from headway.functions.json_lines import parsed_fields
 from headway import schemas
 
 # The live stream tolerates this much disorder before it drops rows (its watermark delay).
@@ -58,23 +58,32 @@ def cleaning_audit(lines: DataFrame) -> DataFrame:
 
     n_lines = n_blank + n_unparsed + n_records, and
     n_records = n_missing_required + n_duplicates + n_silver.
+
+    One pass over the lines: rows are first counted per date and silver key
+    (a line that does not reach the de-duplication step has no key), so the
+    number of keys per date is the number of silver rows.
     """
     kinds = classified_lines(lines, schemas.TRIP_UPDATE_FIELDS)
     typed = kinds.select("service_date", "kind", *parsed_fields(schemas.TRIP_UPDATE_FIELDS))
-    typed = typed.withColumn("delay_sec", F.coalesce("arrival_delay", "departure_delay")).withColumn(
-        "_kept", (F.col("kind") == "object") & has_required(REQUIRED_DAILY))
-    per_day = typed.groupBy("service_date").agg(
-        F.count("*").alias("n_lines"),
-        F.count_if(F.col("kind") == "blank").alias("n_blank"),
-        F.count_if(F.col("kind").isin("invalid_json", "not_object")).alias("n_unparsed"),
-        F.count_if(F.col("kind") == "object").alias("n_records"),
-        F.count_if((F.col("kind") == "object") & ~F.col("_kept")).alias("n_missing_required"),
+    typed = typed.withColumn("delay_sec", F.coalesce("arrival_delay", "departure_delay"))
+    is_obj = F.col("kind") == "object"
+    kept = is_obj & has_required(REQUIRED_DAILY)
+    key = F.when(kept, F.struct(*[F.col(k) for k in DEDUPE_KEYS if k != "service_date"]))
+    per_key = typed.groupBy("service_date", key.alias("_key")).agg(
+        F.count("*").alias("n"),
+        F.count_if(F.col("kind") == "blank").alias("blank"),
+        F.count_if(F.col("kind").isin("invalid_json", "not_object")).alias("unparsed"),
+        F.count_if(is_obj).alias("objects"),
+        F.count_if(is_obj & ~kept).alias("missing"),
+    )
+    per_day = per_key.groupBy("service_date").agg(
+        F.sum("n").cast("bigint").alias("n_lines"),
+        F.sum("blank").cast("bigint").alias("n_blank"),
+        F.sum("unparsed").cast("bigint").alias("n_unparsed"),
+        F.sum("objects").cast("bigint").alias("n_records"),
+        F.sum("missing").cast("bigint").alias("n_missing_required"),
+        F.count_if(F.col("_key").isNotNull()).cast("bigint").alias("n_silver"),
     )
-    kept = select_where(typed, F.col("_kept"), list(DEDUPE_KEYS))
-    survivors = (kept.groupBy(*DEDUPE_KEYS).agg(F.lit(1).alias("_one"))
-                 .groupBy("service_date").agg(F.count("*").alias("n_silver")))
-    out = per_day.join(survivors, "service_date", "left").withColumn(
-        "n_silver", F.coalesce("n_silver", F.lit(0)).cast("bigint"))
-    return out.select("service_date", "n_lines", "n_blank", "n_unparsed", "n_records", "n_missing_required",
-                      (F.col("n_records") - F.col("n_missing_required") - F.col("n_silver")).alias("n_duplicates"),
-                      "n_silver")
+    return per_day.select("service_date", "n_lines", "n_blank", "n_unparsed", "n_records", "n_missing_required",
+                          (F.col("n_records") - F.col("n_missing_required") - F.col("n_silver")).alias("n_duplicates"),
+                          "n_silver")

@@ -81,6 +81,17 @@ def _bad_lines(kinds: DataFrame) -> DataFrame:
                         ["service_date", "file_name", "line_no", F.col("kind").alias("check_name")])
 
 
+def _line_problems(kinds: DataFrame, required) -> DataFrame:
+    """Every per-line problem in one pass: bad JSON, non-objects and objects missing keys."""
+    missing = missing_keys("_v", required)
+    bad = F.col("kind").isin("invalid_json", "not_object")
+    has_missing = (F.col("kind") == "object") & (F.size(missing) > 0)
+    check = F.when(bad, F.col("kind")).otherwise(F.lit("missing_keys"))
+    return select_where(kinds, bad | has_missing,
+                        ["service_date", check.alias("check_name"), "file_name", "line_no",
+                         F.when(has_missing, missing).alias("missing_keys")])
+
+
 def _missing(kinds: DataFrame, required) -> DataFrame:
     keyed = select_where(kinds, F.col("kind") == "object",
                          ["service_date", "file_name", "line_no", missing_keys("_v", required).alias("missing_keys")])
@@ -127,16 +138,14 @@ def validate_landing(dates: DataFrame, files: DataFrame, lines: DataFrame, marke
 
     A date without landing files gets 'day_missing' and nothing else. Otherwise:
     'marker_missing', 'too_few_files', one 'invalid_json', 'not_object' or
-    'missing_keys' row per bad line, and 'too_few_rows'. Lines are classified in
-    one pass; the text is parsed again only for objects.
+    'missing_keys' row per bad line, and 'too_few_rows'. The per-line problems
+    come from one pass over the lines and the row counts from a second.
     """
     gate = check_day_ready(dates, files, markers)
     present = dates.join(landing_days(files), "service_date", "left_semi")
 
     kinds = classified_lines(lines)
-    bad_lines = _bad_lines(kinds).join(present, "service_date", "left_semi")
-    keyed = _missing(kinds, required).join(present, "service_date", "left_semi").withColumn(
-        "check_name", F.lit("missing_keys"))
+    per_line = _line_problems(kinds, required).join(present, "service_date", "left_semi")
 
     per_file = files.groupBy(parse_day("landing_date").alias("service_date")).agg(
         F.count_if(is_trip_file("file_name")).alias("n_files"))
@@ -151,7 +160,7 @@ def validate_landing(dates: DataFrame, files: DataFrame, lines: DataFrame, marke
         "service_date", F.lit("too_few_rows").alias("check_name"), F.col("n_rows").alias("observed"),
         F.lit(min_rows).alias("expected"))
 
-    parts = [gate, few_files, bad_lines, keyed, few_rows]
+    parts = [gate, few_files, per_line, few_rows]
     out = _violations(parts[0])
     for p in parts[1:]:
         out = out.unionByName(_violations(p))
