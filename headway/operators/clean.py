@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.functions.time import epoch_to_instant
+from headway.functions.time import DEFAULT_TZ, epoch_to_instant, local_date
 
 # Columns a prediction needs before it reaches silver (daily) or the live table.
 REQUIRED_DAILY = ("trip_id", "route_id", "stop_id", "delay_sec")
@@ -18,6 +18,12 @@ SILVER_COLUMNS = ("service_date", "event_time", "trip_id", "route_id", "directio
                   "stop_sequence", "delay_sec")
 
 
+def with_service_date(df: DataFrame, col: str = "feed_timestamp", tz: str = DEFAULT_TZ) -> DataFrame:
+    """``service_date``: the calendar date in ``tz`` of the snapshot's epoch seconds, the same
+    in every session time zone and across daylight-saving changes."""
+    return df.withColumn("service_date", local_date(col, tz))
+
+
 def with_event_time(df: DataFrame, col: str = "feed_timestamp") -> DataFrame:
     """``event_time``: the snapshot's epoch seconds as an instant."""
     return df.withColumn("event_time", epoch_to_instant(col))

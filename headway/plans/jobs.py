@@ -20,7 +20,7 @@ from headway.session import shared_root, work_path
 from headway.sinks import warehouse
 from headway.sinks.landing import read_landed
 from headway.sources.days import read_days
-from headway.sources.landing import parse_trip_updates
+from headway.sources.landing import parse_trip_updates, parse_vehicle_positions
 from headway.sources.tables import read_table
 
 
@@ -206,3 +206,18 @@ def stage_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 def late_rows_dropped(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows the live stream drops as late, per window and route, recomputed in batch."""
     return lateness.late_rows_dropped(_files(spark, tables_dir), _lines(spark, tables_dir))
+
+
+# ---- further reports -----------------------------------------------------------------------
+
+def read_vehicle_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Typed vehicle-position records of every landed vehicle-position line."""
+    return parse_vehicle_positions(_lines(spark, tables_dir))
+
+
+def stop_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delay measures per route and stop, with an exact 90th percentile, from silver."""
+    silver = daily.silver_frame(_lines(spark, tables_dir))
+    out = metrics.route_metrics(silver, ("service_date", "route_id", "stop_id"), exact=True)
+    return out.select("service_date", "route_id", "stop_id", "avg_delay_sec", "max_delay_sec", "p90_delay_sec",
+                      "pct_late", "n_trips", "n_predictions")

@@ -342,7 +342,32 @@ SELECT * FROM published_route_metrics WHERE service_date NOT IN (SELECT service_
 UNION ALL
 SELECT * FROM gold"""
 
+def _num(key: str) -> str:
+    return (f"CASE WHEN NOT json_valid(line) THEN NULL WHEN json_type(line, '$.{key}') IN "
+            f"('BIGINT', 'UBIGINT', 'DOUBLE') THEN TRY_CAST(json_extract(line, '$.{key}') AS DOUBLE) END AS {key}")
+
+
+READ_VEHICLE_POSITIONS = r"""
+WITH vehicle_lines AS (
+  SELECT CAST(landing_date AS DATE) AS service_date, file_name, line_no, line
+  FROM landing_lines
+  WHERE regexp_full_match(file_name, 'vehicle_positions_[0-9]+\.json')
+    AND NOT regexp_full_match(line, '\s*') AND json_valid(line) AND json_type(line) = 'OBJECT'
+)
+SELECT service_date, file_name, line_no, """ + ", ".join([
+    _int("feed_timestamp", "BIGINT"), _str("vehicle_id"), _str("trip_id"), _str("route_id"), _num("latitude"),
+    _num("longitude"), _int("current_status", "INTEGER"), _str("stop_id")]) + """
+FROM vehicle_lines"""
+
+STOP_DELAY_PROFILE = "WITH " + _SILVER + "," + _measures("service_date, route_id, stop_id") + """
+SELECT m.service_date, m.route_id, m.stop_id, avg_delay_sec, max_delay_sec, p90_delay_sec, pct_late, n_trips,
+       n_predictions
+FROM measures m JOIN p90 p ON m.service_date = p.service_date AND m.route_id = p.route_id
+                           AND m.stop_id = p.stop_id"""
+
 BY_NAME = {
+    "read_vehicle_positions": READ_VEHICLE_POSITIONS,
+    "stop_delay_profile": STOP_DELAY_PROFILE,
     "read_landing": READ_LANDING,
     "bronze_to_silver": BRONZE_TO_SILVER,
     "silver_to_gold": SILVER_TO_GOLD,

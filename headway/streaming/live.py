@@ -51,10 +51,11 @@ def upsert_windows(hot_path: str):
     """foreachBatch writer: replace exactly the (window, route) rows present in a micro-batch.
 
     Update mode emits the full current value of every changed key. The rows of
-    the touched hours that the batch does not change are read back and kept;
-    the merged hours are checkpointed (they are small) so that overwriting them
-    does not read the files being replaced. A replayed batch writes the same
-    values again, so the batch id is not needed.
+    the touched hours that the batch does not change are read back and kept.
+    With dynamic partition overwrite the new hour files are staged and swapped
+    in only when the job commits, after every task has read the old ones, so a
+    lost executor only retries its task. A replayed batch writes the same values
+    again, so the batch id is not needed.
     """
 
     def write_batch(batch: DataFrame, _batch_id: int) -> None:
@@ -66,7 +67,7 @@ def upsert_windows(hot_path: str):
             return
         kept = (read_hot(spark, hot_path, with_hour=True).where(F.col("hour_epoch").isin(hours))
                 .join(changed.select("window_start", "route_id"), ["window_start", "route_id"], "left_anti"))
-        merged = kept.unionByName(changed).checkpoint(eager=True)
+        merged = kept.unionByName(changed)
         (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("hour_epoch").parquet(hot_path))
         changed.unpersist()

@@ -27,6 +27,8 @@ CASES = [
     ("cleaning_audit", jobs.cleaning_audit, sql.CLEANING_AUDIT),
     ("null_profile", jobs.null_profile, sql.NULL_PROFILE),
     ("reconcile_load", jobs.reconcile_load, sql.RECONCILE_LOAD),
+    ("read_vehicle_positions", jobs.read_vehicle_positions, sql.READ_VEHICLE_POSITIONS),
+    ("stop_delay_profile", jobs.stop_delay_profile, sql.STOP_DELAY_PROFILE),
 ]
 
 
