@@ -49,15 +49,15 @@ def prefix_max_before(df: DataFrame, order_cols, value_col: str, out_col: str, n
     return joined.withColumn(out_col, F.greatest("_start", "_local")).drop("_range", "_start", "_local")
 
 
-def file_watermarks(files: DataFrame, records: DataFrame, watermark_sec: int = WATERMARK_SEC) -> DataFrame:
+def file_watermarks(files: DataFrame, per_file_max: DataFrame, watermark_sec: int = WATERMARK_SEC) -> DataFrame:
     """Per trip-update file: the watermark in force when its micro-batch ran (epoch seconds).
 
-    ``records`` are the live rows with ``service_date`` (the folder's date) and ``file_name``.
+    ``per_file_max`` holds ``service_date``, ``file_name`` and ``_max_ts``, the latest
+    feed time among the file's counted rows.
     """
     trip_files = files.where(is_trip_file("file_name")).select(
         *ARRIVAL_ORDER, parse_day("landing_date").alias("service_date"))
-    per_file = records.groupBy("service_date", "file_name").agg(F.max("feed_timestamp").alias("_max_ts"))
-    ordered = trip_files.join(per_file, ["service_date", "file_name"], "left")
+    ordered = trip_files.join(per_file_max, ["service_date", "file_name"], "left")
     prior = prefix_max_before(ordered, ARRIVAL_ORDER, "_max_ts", "_prior_max")
     return prior.select("service_date", "file_name",
                         (F.col("_prior_max") - watermark_sec).alias("watermark_sec"))
@@ -65,11 +65,19 @@ def file_watermarks(files: DataFrame, records: DataFrame, watermark_sec: int = W
 
 def late_rows_dropped(files: DataFrame, lines: DataFrame, window_sec: int = WINDOW_SEC,
                       watermark_sec: int = WATERMARK_SEC) -> DataFrame:
-    """Per (window_start, route_id): rows the live stream discards as late."""
+    """Per (window_start, route_id): rows the live stream discards as late.
+
+    The lines are parsed once: rows are counted per file, window and route
+    (with the latest feed time of each group), and both the files' watermarks
+    and the dropped counts are derived from that aggregate.
+    """
     recs = live_rows(parse_trip_updates(lines))
-    wm = file_watermarks(files, recs, watermark_sec)
     start = F.col("feed_timestamp") - F.pmod(F.col("feed_timestamp"), F.lit(window_sec))
-    tagged = recs.join(wm, ["service_date", "file_name"]).withColumn("_start", start)
+    per_window = recs.groupBy("service_date", "file_name", start.alias("_start"), "route_id").agg(
+        F.count("*").alias("_n"), F.max("feed_timestamp").alias("_max_ts"))
+    per_file = per_window.groupBy("service_date", "file_name").agg(F.max("_max_ts").alias("_max_ts"))
+    wm = file_watermarks(files, per_file, watermark_sec)
+    tagged = per_window.join(wm, ["service_date", "file_name"])
     dropped = tagged.where(F.col("_start") + window_sec <= F.col("watermark_sec"))
     return dropped.groupBy(F.timestamp_seconds("_start").alias("window_start"), "route_id").agg(
-        F.count("*").alias("n_dropped"))
+        F.sum("_n").cast("bigint").alias("n_dropped"))
