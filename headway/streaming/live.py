@@ -31,7 +31,8 @@ from pyspark.sql.types import LongType, StructField, StructType
 WINDOW = "5 minutes"
 WATERMARK = "2 minutes"
 HOT_COLUMNS = [f.name for f in schemas.HOT.fields]
-# The live state is routes x open windows, so a few state partitions suffice at any input size.
+# The live state is routes x the one or two windows the watermark keeps open, and input is
+# combined per window and route before the state shuffle, so a few partitions suffice at any size.
 STATE_PARTITIONS = 4
 
 
