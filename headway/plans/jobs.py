@@ -44,9 +44,8 @@ def bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _silver_and_gold(spark: SparkSession, tables_dir: str, exact: bool = False) -> tuple[str, str, list]:
     lines = _lines(spark, tables_dir)
-    dates = daily.landing_dates(lines)
     silver_path, gold_path = work_path(spark, "silver"), work_path(spark, "gold")
-    daily.bronze_to_silver(lines, silver_path, dates)
+    dates = daily.bronze_to_silver(lines, silver_path)
     daily.silver_to_gold(spark, silver_path, gold_path, dates, exact=exact)
     return silver_path, gold_path, dates
 

@@ -60,6 +60,9 @@ SILVER = StructType([
     StructField("service_date", DateType()),
 ])
 
+# Silver as stored in a date partition (the date is the folder).
+SILVER_DATA = StructType([f for f in SILVER.fields if f.name != "service_date"])
+
 GOLD = StructType([
     StructField("route_id", StringType()),
     StructField("avg_delay_sec", DoubleType()),

@@ -21,10 +21,18 @@ def _observed_dates(obs: Observation, out: DataFrame, partition_col: str) -> set
         return {_as_date(r[0]) for r in out.select(partition_col).distinct().collect()}
 
 
+def clear_days(spark, path: str, dates, schema, partition_col: str = "service_date") -> None:
+    """Overwrite each of ``dates`` with an empty result (the date ends with no rows)."""
+    for d in sorted({_as_date(x) for x in dates}):
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}/{partition_col}={d.isoformat()}")
+
+
 def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "service_date",
                    max_records_per_file: int = 5_000_000, clear_empty: bool = True) -> list[dt.date]:
     """Replace exactly the requested ``dates`` of the table at ``path`` with ``df``'s rows.
 
+    With ``dates=None`` every date present in ``df`` is written.
     Rows of other dates in ``df`` are ignored and other dates in the table stay as
     they are, so reruns and backfills are idempotent. Dates present in ``df`` are
     written with dynamic partition overwrite in one job; the set of dates that got
@@ -33,10 +41,15 @@ def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "servic
     keeping stale rows (unless ``clear_empty`` is false, which keeps their old
     rows). Returns the dates that received rows.
     """
-    requested = sorted({_as_date(d) for d in dates})
     col = F.col(partition_col)
     obs = Observation("written_dates")
-    out = df.where(col.isin(requested)).observe(obs, F.collect_set(col).alias("dates"))
+    if dates is None:
+        # Every date of ``df``: nothing to clear beyond what the caller knows.
+        requested = None
+        out = df.observe(obs, F.collect_set(col).alias("dates"))
+    else:
+        requested = sorted({_as_date(d) for d in dates})
+        out = df.where(col.isin(requested)).observe(obs, F.collect_set(col).alias("dates"))
     # Group rows of a date into few files; adaptive execution splits a large date across tasks.
     (out.hint("rebalance", partition_col)
         .write.mode("overwrite")
@@ -45,10 +58,7 @@ def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "servic
         .partitionBy(partition_col)
         .parquet(path))
     written = _observed_dates(obs, out, partition_col)
-    empty_schema = df.drop(partition_col).schema
-    spark = df.sparkSession
-    for d in requested:
-        if clear_empty and d not in written:
-            spark.createDataFrame([], empty_schema).write.mode("overwrite").parquet(
-                f"{path.rstrip('/')}/{partition_col}={d.isoformat()}")
+    if clear_empty and requested is not None:
+        clear_days(df.sparkSession, path, [d for d in requested if d not in written], df.drop(partition_col).schema,
+                   partition_col)
     return sorted(written)

@@ -10,6 +10,7 @@ from headway import schemas
 from headway.functions.json_lines import parsed_kind, records, with_parses
 from tests.conftest import tables_dir
 
+# Made up for the test: well-formed and deliberately broken JSON lines.
 EDGE_LINES = [
     '{"a":1}', '{"a":1} x', "{'a':1}", '{"a":1},', "[1]", "null", "42", '"s"', '  {"a":1}  ', '{"a":1}]x',
     '{"a":01}', '{"a":1.0}', '{"a":"x\ty"}', '{"a":1}}', '{"a":1} {"b":2}', "", " ", "\t", '{"a":[1,2]}',

@@ -39,6 +39,7 @@ def test_missing_day_reports_only_that(spark):
 
 
 def test_bad_lines_marker_and_rows(spark):
+    # Made up for the test: a line that is not JSON and an object without route_id.
     name = f"trip_updates_{T0}.json"
     lines = [(D, name, 1, "not json"), (D, name, 2, json_line(feed_timestamp=T0, trip_id="t", stop_id="s"))]
     got = _validate(spark, [(D, name, 50, LANDED)], lines, [], [DAY], min_rows=5)
@@ -58,6 +59,7 @@ def test_only_vehicle_file_is_too_few_files_and_rows(spark):
 
 
 def test_blank_nonobject_trailing_null_key_and_empty_file(spark):
+    # Made up for the test: a blank line, a JSON array, an object with trailing text, a null key.
     name, empty = f"trip_updates_{T0}.json", f"trip_updates_{T0 + 30}.json"
     lines = [(D, name, 1, ""), (D, name, 2, "[1]"), (D, name, 3, good("t") + " x"),
              (D, name, 4, json_line(feed_timestamp=T0, trip_id=None, route_id="R", stop_id="s"))]

@@ -112,6 +112,7 @@ def test_ingest_stream_lands_repeated_snapshots_once(spark, scratch):
     data = msg.SerializeToString()
     archive = f"{scratch}/archive/trip_updates/2026-01-15"
     os.makedirs(archive)
+    # Made up for the test: a snapshot archived twice, and a copy cut short that cannot decode.
     payloads = [("a.pb", data), ("b.pb", data[:-2]), ("c.pb", data)]
     for i, (name, payload) in enumerate(payloads[:2]):
         with open(f"{archive}/{name}", "wb") as fh:
