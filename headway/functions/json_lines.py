@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 BLANK_PATTERN = r"(?U)^[\s\x{1c}-\x{1f}]*$"
+DUPLICATE_KEYS_CONF = "spark.sql.variant.allowDuplicateKeys"
 OBJECT_START = r"^[ \t\n\r]*\{"
 
 
@@ -56,15 +57,26 @@ def with_parses(df: DataFrame, keep: list[str], fields=None, line: str = "line")
     several times, and it never pushes a projection below an earlier shuffle,
     so the parsing runs wherever the rows were spread to.
     """
-    c = F.col(line)
-    cols = [*keep, c.alias("line"), F.try_parse_json(c).alias("_v"),
-            F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))).alias("_n")]
-    if fields is not None:
-        schema = StructType([StructField(n, t) for n, t in fields])
-        # An explicit mode keeps one parse for all fields (Spark splits option-less
-        # from_json calls into one parse per field read).
-        cols.append(F.from_json(c, schema, {"mode": "PERMISSIVE"}).alias("_r"))
-    return df.select(*cols)
+    spark = df.sparkSession
+    before = spark.conf.get(DUPLICATE_KEYS_CONF, None)
+    # RFC 8259 allows repeated keys (the last one counts, as for from_json); the parse
+    # takes this setting when it is built, so it is set only while building it.
+    spark.conf.set(DUPLICATE_KEYS_CONF, "true")
+    try:
+        c = F.col(line)
+        cols = [*keep, c.alias("line"), F.try_parse_json(c).alias("_v"),
+                F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))).alias("_n")]
+        if fields is not None:
+            schema = StructType([StructField(n, t) for n, t in fields])
+            # An explicit mode keeps one parse for all fields (Spark splits option-less
+            # from_json calls into one parse per field read).
+            cols.append(F.from_json(c, schema, {"mode": "PERMISSIVE"}).alias("_r"))
+        return df.select(*cols)
+    finally:
+        if before is None:
+            spark.conf.unset(DUPLICATE_KEYS_CONF)
+        else:
+            spark.conf.set(DUPLICATE_KEYS_CONF, before)
 
 
 def parsed_kind() -> Column:

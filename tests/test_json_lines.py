@@ -15,6 +15,7 @@ EDGE_LINES = [
     '{"a":1}', '{"a":1} x', "{'a':1}", '{"a":1},', "[1]", "null", "42", '"s"', '  {"a":1}  ', '{"a":1}]x',
     '{"a":01}', '{"a":1.0}', '{"a":"x\ty"}', '{"a":1}}', '{"a":1} {"b":2}', "", " ", "\t", '{"a":[1,2]}',
     '{"a": {"b": [1, {"c": null}]}}', '{"note": "\\u00e9quipe \\u2014"}', '{"a":1', "{", "}",
+    '{"a":1,"a":2}',
 ]
 
 
@@ -57,6 +58,7 @@ def test_typed_fields_on_odd_values(spark):
         '{"feed_timestamp": 99999999999999999999, "trip_id": "t", "arrival_delay": 2147483648}',
         '{"feed_timestamp": 5, "route_id": "01 ", "arrival_delay": true, "departure_delay": -0, "vehicle_id": null}',
         '{"Feed_Timestamp": 5, "stop_id": {"x": 1}, "arrival_delay": 1e2, "departure_delay": -7}',
+        '{"trip_id": 1, "trip_id": "t9", "arrival_delay": "5", "arrival_delay": 6}',
     ]
     df = spark.createDataFrame([(i, line) for i, line in enumerate(lines)], "i int, line string")
     got = {r.i: r for r in records(df, ["i"], schemas.TRIP_UPDATE_FIELDS).collect()}
