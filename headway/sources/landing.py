@@ -36,7 +36,7 @@ def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*") -> Da
     Each file is read whole (landing files are one snapshot each, so they are
     small) and split on line breaks; a final line break does not start a line.
     """
-    raw = (spark.read.option("wholetext", "true").text(f"{root.rstrip('/')}/*/{pattern}")
+    raw = (spark.read.text(f"{root.rstrip('/')}/*/{pattern}", wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("fp"),
                    F.col("_metadata.file_modification_time").alias("landed_at")))
     parts = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
