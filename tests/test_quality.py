@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from headway.operators import quality
 from tests.helpers import T0, as_set, files_frame, json_line, lines_frame, markers_frame
