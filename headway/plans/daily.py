@@ -4,21 +4,21 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import schemas
 from headway.operators.clean import clean_trip_updates
 from headway.operators.metrics import route_daily_metrics
-from headway.sinks.partitions import clear_days, overwrite_days
+from headway.sinks.partitions import overwrite_days
 from headway.sources.days import read_days
 from headway.sources.landing import parse_trip_updates, trip_update_lines
 from headway.functions.time import parse_day
 
 
 def landing_dates(lines: DataFrame) -> list[dt.date]:
-    """Distinct landing dates of trip-update lines (one small aggregate, collected)."""
-    rows = (trip_update_lines(lines).select(F.try_to_date("landing_date", "yyyy-MM-dd").alias("d"))
+    """Distinct landing dates of all landed lines (a one-column scan and a small aggregate)."""
+    rows = (lines.select(F.try_to_date("landing_date", "yyyy-MM-dd").alias("d"))
             .where(F.col("d").isNotNull()).distinct().collect())
     return sorted(r.d for r in rows)
 
@@ -31,22 +31,11 @@ def silver_frame(lines: DataFrame) -> DataFrame:
 def bronze_to_silver(lines: DataFrame, silver_path: str, dates=None) -> list[dt.date]:
     """Clean landed trip-update lines into silver, replacing exactly ``dates``; returns them.
 
-    ``dates`` defaults to every landing date of ``lines``, collected during the
-    same write. A requested date without rows ends empty; other dates of the
-    table are left alone.
+    ``dates`` defaults to every landing date of ``lines`` (any feed). A requested
+    date without rows ends empty; other dates of the table are left alone.
     """
     if dates is None:
-        seen = Observation("landing_dates")
-        day = F.try_to_date("landing_date", "yyyy-MM-dd")
-        observed = trip_update_lines(lines).observe(seen, F.collect_set(day).alias("dates"))
-        written = overwrite_days(silver_frame(observed), silver_path, None)
-        try:
-            requested = {d for d in (seen.get.get("dates") or []) if d is not None}
-        except Exception:
-            # The optimizer drops the observation when the input is provably empty.
-            requested = set(landing_dates(lines))
-        clear_days(lines.sparkSession, silver_path, requested - set(written), schemas.SILVER_DATA, "service_date")
-        return sorted(requested | set(written))
+        dates = landing_dates(lines)
     wanted = [d.isoformat() if isinstance(d, dt.date) else str(d) for d in dates]
     day_lines = lines.where(F.col("landing_date").isin(wanted))
     overwrite_days(silver_frame(day_lines), silver_path, dates)

@@ -1,5 +1,7 @@
 """Every batch job against its DuckDB reference SQL, on the given tables and their odd copy."""
 
+import datetime as dt
+
 import pytest
 
 from headway.plans import jobs
@@ -55,6 +57,11 @@ def test_stage_days_manifest_counts_gold_rows(spark):
         gold[r.service_date] = gold.get(r.service_date, 0) + 1
     assert {d: n for d, (n, _) in manifest.items() if n} == gold
     assert all(f >= 1 for n, f in manifest.values() if n > 0)
+    import pyarrow.parquet as pq
+    days = {dt.date.fromisoformat(d) for d in pq.read_table(f"{folder}/landing_lines.parquet",
+                                                              columns=["landing_date"]).column(0).to_pylist()}
+    assert set(manifest) == days
+    assert all(manifest[d] == (0, 0) for d in days - set(gold))
 
 
 def test_decode_feed_counts(spark):
