@@ -147,7 +147,8 @@ def words_taken(docs: DataFrame, block_words: int = 64, shards: int = 64, seed:
     Runs with the same seed agree.
     """
     placed, taken = plan_mix(docs, block_words=block_words, shards=shards, seed=seed)
-    uses = taken.groupBy("source_no", "block").agg(F.count("*").alias("uses"))
+    # The optimizer takes the slots for as small as the ranges they come from; they must not be broadcast.
+    uses = taken.groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
     words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
              - F.greatest("start", F.col("block") * block_words))
     row = ["doc_id", "size", "source_size", "target", "source_no", "start"]
@@ -164,7 +165,7 @@ def mix(docs: DataFrame, block_words: int = 1024, shards: int = 64, seed: int =
     nothing is taken, and those without words, are left out. Ids are expected to be unique.
     """
     placed, taken = plan_mix(docs, block_words=block_words, shards=shards, seed=seed)
-    ranges = (_pieces(placed.where("size > 0"), block_words).join(taken, ["source_no", "block"])
+    ranges = (_pieces(placed.where("size > 0"), block_words).join(taken.hint("merge"), ["source_no", "block"])
               .select(F.col("doc_id").alias("mixed_id"), "turn", F.struct(
                   F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first"),
                   ((F.col("block") + 1) * block_words - F.col("start")).alias("stop")).alias("range"))
