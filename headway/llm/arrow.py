@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -27,3 +28,31 @@ def map_slices(df: DataFrame, work: Callable[[dict[str, list]], dict], schema: S
                     [pa.array(made[field.name], field.type) for field in arrow_schema], schema=arrow_schema)
 
     return df.mapInArrow(run, schema)
+
+
+def whole_runs(batches: Iterator[pa.RecordBatch], keys: list[str],
+               most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
+    """Tables that each hold one or more whole runs of equal ``keys``, and whether a run was too long to hold.
+
+    A run of more than ``most`` rows comes in parts of its own that all begin with its first row.
+    """
+    held, cut = None, False
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([batch])
+        held = table if held is None else pa.concat_tables([held, table])
+        columns = [held.column(k).to_numpy() for k in keys]
+        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
+        if len(changes):
+            if cut:
+                yield held.slice(0, changes[0]), True
+            first, last = (int(changes[0]) if cut else 0), int(changes[-1])
+            if last > first:
+                yield held.slice(first, last - first), False
+            held, cut = held.slice(last), False
+        if most and held.num_rows > most:
+            yield held, True
+            held, cut = held.slice(0, 1), True
+    if held is not None and held.num_rows:
+        yield held, cut

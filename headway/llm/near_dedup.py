@@ -8,7 +8,6 @@ which every pair is compared exactly, in blocks.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.arrow import map_slices
+from headway.llm.arrow import map_slices, whole_runs
 from headway.llm.components import components
 from headway.llm.shingles import (POSITIONS, band_keys, common_counts, estimated_similarity, linked_to, minima,
                                   packed_bits, set_key, shingle_set)
@@ -35,33 +34,6 @@ def band_rows(similarity: float, missed: float = 1e-5) -> int:
     return max(fits, default=1)
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str], most: int | None = None) -> Iterator[tuple[pa.Table, bool]]:
-    """Tables that each hold one or more whole runs of equal ``keys``, and whether a run was too long to hold.
-
-    A run of more than ``most`` rows comes in parts of its own that all begin with its first row.
-    """
-    held, cut = None, False
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        table = pa.Table.from_batches([batch])
-        held = table if held is None else pa.concat_tables([held, table])
-        columns = [held.column(k).to_numpy() for k in keys]
-        changes = np.flatnonzero(np.any([c[1:] != c[:-1] for c in columns], axis=0)) + 1
-        if len(changes):
-            if cut:
-                yield held.slice(0, changes[0]), True
-            first, last = (int(changes[0]) if cut else 0), int(changes[-1])
-            if last > first:
-                yield held.slice(first, last - first), False
-            held, cut = held.slice(last), False
-        if most and held.num_rows > most:
-            yield held, True
-            held, cut = held.slice(0, 1), True
-    if held is not None and held.num_rows:
-        yield held, cut
-
-
 def _bounds(table: pa.Table, keys: list[str]) -> list[tuple[int, int]]:
     """Start and end of each run of two rows or more."""
     columns = [table.column(k).to_numpy() for k in keys]
@@ -82,7 +54,7 @@ def _edges(a: list[np.ndarray], b: list[np.ndarray]) -> pa.RecordBatch:
 def _maybe_similar(least: float):
     """Link the rows of each band bucket whose signatures suggest a similarity of ``least``; one link a row at most."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, too_long in _runs(batches, ["band"], BUCKET_ROWS):
+        for table, too_long in whole_runs(batches, ["band"], BUCKET_ROWS):
             ids = table.column("id").to_numpy()
             if too_long:
                 # No comparison here: the exact one follows for all of them.
@@ -106,7 +78,7 @@ def _similar(percent: int):
     keys = ["cluster", "i", "j"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table, _ in _runs(batches, keys):
+        for table, _ in whole_runs(batches, keys):
             ids = table.column("id").to_numpy()
             a, b = [], []
             for start, end in _bounds(table, keys):

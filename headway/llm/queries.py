@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, nearest, quality, secret_scan, toxicity
+from headway.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, nearest, quality, secret_scan, suffix_dedup, toxicity
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -55,6 +55,11 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nearest.nearest(_table(spark, tables_dir, "embeddings"), F.col("vec_id") % 20 == 0)
 
 
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bytes of each document lie in passages of 50 bytes or more that a smaller document has too."""
+    return suffix_dedup.repeat_report(_table(spark, tables_dir, "documents"))
+
+
 def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     return mixing.words_taken(_table(spark, tables_dir, "documents"))
