@@ -12,6 +12,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,15 +56,31 @@ def _splitters(texts: DataFrame) -> np.ndarray:
     return np.unique(found[(np.arange(1, buckets) * len(found)) // buckets])
 
 
+def _packed(values: np.ndarray) -> bytes:
+    """Compressed bytes; numbers are stored byte by byte, so that small ones take little room."""
+    if values.ndim == 1:
+        values = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
+    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+
+
+def _read(table: pa.Table, name: str, kind: type, width: int = 1) -> np.ndarray:
+    """The values of a column of packed bytes; ``width`` of them per row if that is over 1."""
+    parts = [np.frombuffer(zstandard.ZstdDecompressor().decompress(b), np.uint8) for b in table.column(name).to_pylist()]
+    if width > 1:
+        return np.concatenate(parts).view(kind).reshape(-1, width)
+    size = np.dtype(kind).itemsize
+    return np.concatenate([np.ascontiguousarray(p.reshape(size, -1).T).view(kind).ravel() for p in parts])
+
+
 def _dealt(bucket: np.ndarray, columns: dict[str, np.ndarray]) -> dict:
-    """One row per bucket with each column's values as bytes."""
+    """One row per bucket with each column's values as packed bytes."""
     order = np.argsort(bucket, kind="stable")
     found, first = np.unique(bucket[order], return_index=True)
     edges = [*first.tolist(), len(order)]
     out = {"bucket": found}
     for name, values in columns.items():
         values = values[order]
-        out[name] = [values[a:b].tobytes() for a, b in zip(edges, edges[1:])]
+        out[name] = [_packed(values[a:b]) for a, b in zip(edges, edges[1:])]
     return out
 
 
@@ -71,10 +88,6 @@ def _blobs(names: list[str]) -> T.StructType:
     return T.StructType([T.StructField("bucket", T.IntegerType()), *[T.StructField(n, T.BinaryType()) for n in names]])
 
 
-def _read(table: pa.Table, name: str, kind: type) -> np.ndarray:
-    return np.frombuffer(b"".join(table.column(name).to_pylist()), kind)
-
-
 def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """``doc_id`` and ``repeats`` of the documents with windows that a smaller document has too.
 
@@ -125,7 +138,7 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, _ in whole_runs(batches, ["bucket"]):
             doc, at = _read(table, "doc", np.int64), _read(table, "at", np.uint32)
-            masks = A.repeated_windows(_read(table, "around", np.uint8).reshape(len(doc), -1),
+            masks = A.repeated_windows(_read(table, "around", np.uint8, A.BEFORE + A.WINDOW),
                                        _read(table, "before", np.uint8), _read(table, "after", np.uint8), doc)
             rows = np.flatnonzero(masks)
             yield pa.RecordBatch.from_arrays(
