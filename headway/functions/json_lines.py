@@ -4,8 +4,8 @@ A landed line counts as a record only when it is exactly one JSON object under
 RFC 8259: double-quoted strings, no trailing text, surrounding white space
 allowed. Spark's ``try_parse_json`` is strict about the value itself (no single
 quotes, NaN, leading zeros or raw control characters) but stops after the first
-value, so trailing text is caught by parsing ``[<line>,0]`` as an array and
-requiring exactly two elements.
+value, so the line is parsed as the first element of an array whose second one
+is the line's own hash: only a line that is one whole value leaves the hash there.
 
 Fields are then read by exact key, and only when the JSON type is right: an
 integer field needs an integer literal that fits the target width, a string
@@ -34,23 +34,9 @@ def is_blank(line="line") -> Column:
     return _col(line).rlike(BLANK_PATTERN)
 
 
-def _strict_json(line: Column) -> Column:
-    whole = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
-    return F.try_parse_json(line).isNotNull() & F.coalesce(whole, F.lit(False))
-
-
-def line_kind(line="line") -> Column:
-    """'blank', 'invalid_json', 'not_object' or 'object' for one landed line."""
-    c = _col(line)
-    return (F.when(c.isNull() | is_blank(c), F.lit("blank"))
-            .when(~_strict_json(c), F.lit("invalid_json"))
-            .when(~c.rlike(OBJECT_START), F.lit("not_object"))
-            .otherwise(F.lit("object")))
-
-
 def with_parses(df: DataFrame, keep: list[str], fields=None, line: str = "line") -> DataFrame:
     """Select ``keep`` and ``line`` plus the parses every later step reads: ``_v`` (the
-    VARIANT), ``_n`` (the trailing-text test) and, given ``fields``, ``_r`` (typed).
+    VARIANT), ``_n`` (whether it is one whole value) and, given ``fields``, ``_r`` (typed).
 
     Keeping them as columns of one projection means each is computed once per
     line: the optimizer does not inline an expensive column that is read
@@ -64,8 +50,12 @@ def with_parses(df: DataFrame, keep: list[str], fields=None, line: str = "line")
     spark.conf.set(DUPLICATE_KEYS_CONF, "true")
     try:
         c = F.col(line)
-        cols = [*keep, c.alias("line"), F.try_parse_json(c).alias("_v"),
-                F.json_array_length(F.concat(F.lit("["), c, F.lit(",0]"))).alias("_n")]
+        mark = F.xxhash64(c)
+        pair = F.try_parse_json(F.concat(F.lit("["), c, F.lit(","), mark.cast("string"), F.lit("]")))
+        df = df.select(*keep, c.alias("line"), pair.alias("_pair"))
+        c = F.col("line")
+        cols = [*keep, c, F.variant_get("_pair", "$[0]", "variant").alias("_v"),
+                (F.try_variant_get("_pair", "$[1]", "bigint") == F.xxhash64(c)).alias("_n")]
         if fields is not None:
             schema = StructType([StructField(n, t) for n, t in fields])
             # An explicit mode keeps one parse for all fields (Spark splits option-less
@@ -83,7 +73,7 @@ def parsed_kind() -> Column:
     """'blank', 'invalid_json', 'not_object' or 'object', from ``with_parses`` columns."""
     line = F.col("line")
     return (F.when(line.isNull() | is_blank(line), F.lit("blank"))
-            .when(F.col("_v").isNull() | ~F.coalesce(F.col("_n") == 2, F.lit(False)), F.lit("invalid_json"))
+            .when(~F.coalesce("_n", F.lit(False)), F.lit("invalid_json"))
             .when(~line.rlike(OBJECT_START), F.lit("not_object"))
             .otherwise(F.lit("object")))
 

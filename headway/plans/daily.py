@@ -63,6 +63,11 @@ def _count_by_date(df: DataFrame) -> dict[dt.date, int]:
     return {r.service_date: r.n for r in df.groupBy("service_date").agg(F.count("*").alias("n")).collect()}
 
 
+def _of_days(days):
+    """Rows of the landing folders of ``days``; the scan can skip the others before any line is parsed."""
+    return F.col("landing_date").isin([d.isoformat() for d in days])
+
+
 def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: DataFrame, silver_path: str,
              gold_path: str, serving_path: str, problems_path: str, dates=None, min_files: int = 1,
              min_rows: int = 1) -> DataFrame:
@@ -104,7 +109,7 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
     # validate
     if going:
         going_df = spark.createDataFrame([(d,) for d in going], "service_date date")
-        problems = quality.validate_landing(going_df, files, lines, markers, min_files, min_rows)
+        problems = quality.validate_landing(going_df, files, lines.where(_of_days(going)), markers, min_files, min_rows)
         problems = problems.checkpoint(eager=True)
         keep_problems(problems, "validate")
         for d, n in _count_by_date(problems).items():

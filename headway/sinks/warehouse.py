@@ -39,6 +39,7 @@ def stage_days(gold: DataFrame, staging_uri: str, dates, run_id: str | None = No
         .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
         .partitionBy("service_date", "run")
         .parquet(staging_uri))
+    _drop_checksums(spark, staging_uri, run_id)
     staged = staged_files(spark, staging_uri, run_id)
     per_day = staged.groupBy("service_date").agg(F.count("*").alias("n_rows"),
                                                  F.count_distinct("file_path").alias("n_files"))
@@ -47,6 +48,17 @@ def stage_days(gold: DataFrame, staging_uri: str, dates, run_id: str | None = No
                     F.coalesce("n_files", F.lit(0)).cast("bigint").alias("n_files")))
 
 
+def _drop_checksums(spark: SparkSession, staging_uri: str, run_id: str) -> None:
+    """Delete the checksum files that a local or mounted file system put beside this run's data files."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+        f"{staging_uri.rstrip('/')}/service_date=*/run={run_id}/.*.crc")
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.getScheme() == "file":
+        raw = fs.getRawFileSystem()
+        for found in raw.globStatus(hpath) or []:
+            raw.delete(found.getPath(), False)
+
+
 def staged_files(spark: SparkSession, staging_uri: str, run_id: str) -> DataFrame:
     """Rows staged by one run, with the data file each came from."""
     jvm = spark.sparkContext._jvm

@@ -26,6 +26,7 @@ from headway.functions.json_lines import records
 from headway.functions.names import TRIP_FILE_PATTERN
 from headway.operators.metrics import live_rows, windowed_avg_delay
 from headway.session import shared_root
+from headway.sources.snapshots import ANY_AGE
 from pyspark.sql.types import LongType, StructField, StructType
 
 WINDOW = "5 minutes"
@@ -39,7 +40,7 @@ STATE_PARTITIONS = 4
 def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = 1
                             ) -> DataFrame:
     """Typed trip-update records of files as they land under ``<root>/<date>/``."""
-    reader = spark.readStream
+    reader = spark.readStream.option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     raw = reader.text(f"{landing_root.rstrip('/')}/*/trip_updates_*.json")

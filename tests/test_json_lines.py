@@ -15,7 +15,7 @@ EDGE_LINES = [
     '{"a":1}', '{"a":1} x', "{'a':1}", '{"a":1},', "[1]", "null", "42", '"s"', '  {"a":1}  ', '{"a":1}]x',
     '{"a":01}', '{"a":1.0}', '{"a":"x\ty"}', '{"a":1}}', '{"a":1} {"b":2}', "", " ", "\t", '{"a":[1,2]}',
     '{"a": {"b": [1, {"c": null}]}}', '{"note": "\\u00e9quipe \\u2014"}', '{"a":1', "{", "}",
-    '{"a":1,"a":2}',
+    '{"a":1,"a":2}', '{"a":1},0]', '{"a":1},0] junk', '{"a":1},{"b":2}', '{"a":1}],[0',
 ]
 
 

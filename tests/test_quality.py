@@ -38,9 +38,9 @@ def test_missing_day_reports_only_that(spark):
 
 
 def test_bad_lines_marker_and_rows(spark):
-    # Made up for the test: a line that is not JSON and an object without route_id.
+    # Made up for the test: a line cut short and an object without route_id.
     name = f"trip_updates_{T0}.json"
-    lines = [(D, name, 1, "not json"), (D, name, 2, json_line(feed_timestamp=T0, trip_id="t", stop_id="s"))]
+    lines = [(D, name, 1, '{"feed_timestamp": 17'), (D, name, 2, json_line(feed_timestamp=T0, trip_id="b", stop_id="s4"))]
     got = _validate(spark, [(D, name, 50, LANDED)], lines, [], [DAY], min_rows=5)
     assert got == sorted([
         (DAY, "marker_missing", None, None, None, None, None),
