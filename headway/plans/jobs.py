@@ -1,8 +1,8 @@
 """Named jobs over a folder of the pipeline's tables.
 
 Each function takes ``(spark, tables_dir)``, where ``tables_dir`` holds the
-Parquet tables ``landing_files``, ``landing_lines``, ``feed_snapshots``,
-``day_markers`` and ``published_route_metrics``, and returns a DataFrame.
+Parquet tables ``landing_files``, ``landing_lines``, ``round_lines`` (landed in
+unbroken polling rounds), ``feed_snapshots``, ``day_markers`` and ``published_route_metrics``, and returns a DataFrame.
 Jobs that write (silver, gold, landing, staging) write under the session's
 shared work folder and return what they wrote, read back.
 """
@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import schemas
 from pyspark.sql import functions as F
 
-from headway.operators import feeds, inventory, lateness, metrics, quality, status
+from headway.operators import feeds, inventory, lateness, metrics, predictions, quality, status, vehicles
 from headway.plans import daily, ingest
 from headway.session import shared_root, work_path
 from headway.sinks import warehouse
@@ -220,3 +220,37 @@ def stop_delay_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     out = metrics.route_metrics(silver, ("service_date", "route_id", "stop_id"), exact=True)
     return out.select("service_date", "route_id", "stop_id", "avg_delay_sec", "max_delay_sec", "p90_delay_sec",
                       "pct_late", "n_trips", "n_predictions")
+
+
+# ---- how good the feed is ------------------------------------------------------------------
+
+def _round_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "round_lines")
+
+
+def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of predicted delays by date, route and lead time, from stored silver."""
+    silver_path = work_path(spark, "silver")
+    daily.bronze_to_silver(_round_lines(spark, tables_dir), silver_path)
+    return predictions.prediction_accuracy(read_days(spark, silver_path, schemas.SILVER))
+
+
+def prediction_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much predictions move between snapshots, by date and route."""
+    return predictions.prediction_stability(daily.silver_frame(_round_lines(spark, tables_dir)))
+
+
+def trip_delay_progression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the predicted delay changes along each trip in each snapshot."""
+    return predictions.trip_delay_progression(daily.silver_frame(_lines(spark, tables_dir)))
+
+
+def vehicle_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of trip updates whose trip also reports a vehicle position in the same round."""
+    lines = _round_lines(spark, tables_dir)
+    return vehicles.vehicle_coverage(parse_trip_updates(lines), parse_vehicle_positions(lines))
+
+
+def vehicle_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between successive vehicles at each stop."""
+    return vehicles.vehicle_headways(parse_vehicle_positions(_round_lines(spark, tables_dir)))

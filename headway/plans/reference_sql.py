@@ -365,30 +365,75 @@ SELECT m.service_date, m.route_id, m.stop_id, avg_delay_sec, max_delay_sec, p90_
 FROM measures m JOIN p90 p ON m.service_date = p.service_date AND m.route_id = p.route_id
                            AND m.stop_id = p.stop_id"""
 
-BY_NAME = {
-    "read_vehicle_positions": READ_VEHICLE_POSITIONS,
-    "stop_delay_profile": STOP_DELAY_PROFILE,
-    "read_landing": READ_LANDING,
-    "bronze_to_silver": BRONZE_TO_SILVER,
-    "silver_to_gold": SILVER_TO_GOLD,
-    "route_daily_metrics_exact": ROUTE_DAILY_METRICS_EXACT,
-    "route_metrics_all_days": ROUTE_METRICS_ALL_DAYS,
-    "route_window_delay": ROUTE_WINDOW_DELAY,
-    "live_route_delay": LIVE_ROUTE_DELAY,
-    "live_route_delay_restart": LIVE_ROUTE_DELAY_RESTART,
-    "late_rows_dropped": LATE_ROWS_DROPPED,
-    "check_json_lines": CHECK_JSON_LINES,
-    "check_required_keys": CHECK_REQUIRED_KEYS,
-    "check_volume": CHECK_VOLUME,
-    "check_day_ready": CHECK_DAY_READY,
-    "validate_landing": VALIDATE_LANDING,
-    "day_status": DAY_STATUS,
-    "day_status_stream": DAY_STATUS_STREAM,
-    "marker_gaps": MARKER_GAPS,
-    "landing_inventory": LANDING_INVENTORY,
-    "late_files_report": LATE_FILES_REPORT,
-    "cleaning_audit": CLEANING_AUDIT,
-    "null_profile": NULL_PROFILE,
-    "reconcile_load": RECONCILE_LOAD,
-    "publish_days": PUBLISH_DAYS,
-}
+# The same records, from the lines that were landed in unbroken polling rounds.
+_OF_ROUNDS = "WITH landing_lines AS (SELECT * FROM round_lines), "
+
+_NAMED = """,
+named AS (
+  SELECT *, max(feed_timestamp) OVER (PARTITION BY service_date) AS last_snapshot,
+         max(feed_timestamp) OVER (PARTITION BY service_date, trip_id, stop_id) AS final_time
+  FROM silver WHERE feed_timestamp IS NOT NULL AND trip_id <> '' AND stop_id <> ''
+)"""
+
+PREDICTION_ACCURACY = _OF_ROUNDS + _SILVER + _NAMED + """
+SELECT p.service_date, p.route_id, (f.feed_timestamp - p.feed_timestamp) // 300 * 5 AS lead_minutes,
+       count(*) AS n_predictions, avg(p.delay_sec - f.delay_sec) AS avg_error_sec,
+       avg(abs(p.delay_sec - f.delay_sec)) AS avg_abs_error_sec
+FROM named p JOIN named f ON f.service_date = p.service_date AND f.trip_id = p.trip_id AND f.stop_id = p.stop_id
+                         AND f.feed_timestamp = p.final_time
+WHERE p.feed_timestamp < p.final_time AND p.final_time < p.last_snapshot
+GROUP BY 1, 2, 3"""
+
+PREDICTION_STABILITY = _OF_ROUNDS + _SILVER + _NAMED + """,
+numbered AS (
+  SELECT *, row_number() OVER (PARTITION BY service_date, trip_id, stop_id ORDER BY feed_timestamp) AS n FROM named
+)
+SELECT b.service_date, b.route_id, count(*) AS n_changes, avg(abs(b.delay_sec - a.delay_sec)) AS avg_abs_change_sec,
+       max(abs(b.delay_sec - a.delay_sec)) AS max_abs_change_sec,
+       avg(CASE WHEN a.delay_sec = b.delay_sec THEN 1.0 ELSE 0.0 END) AS pct_unchanged
+FROM numbered a JOIN numbered b ON a.service_date = b.service_date AND a.trip_id = b.trip_id
+                               AND a.stop_id = b.stop_id AND b.n = a.n + 1
+GROUP BY 1, 2"""
+
+TRIP_DELAY_PROGRESSION = "WITH " + _SILVER + """,
+ordered AS (
+  SELECT service_date, trip_id, feed_timestamp, list(delay_sec ORDER BY stop_sequence, stop_id) AS delays
+  FROM silver WHERE feed_timestamp IS NOT NULL AND stop_sequence IS NOT NULL AND trip_id <> '' GROUP BY ALL
+),
+stepped AS (
+  SELECT *, [delays[i + 1] - delays[i] FOR i IN range(1, len(delays))] || [0] AS steps FROM ordered
+)
+SELECT service_date, trip_id, feed_timestamp, len(delays) AS n_stops, delays[1] AS first_delay_sec,
+       delays[-1] AS last_delay_sec, list_max(steps) AS max_rise_sec, -list_min(steps) AS max_drop_sec
+FROM stepped"""
+
+VEHICLE_COVERAGE = _OF_ROUNDS + _RECORDS + f""",
+vehicles AS ({READ_VEHICLE_POSITIONS}),
+updates AS (
+  SELECT DISTINCT service_date, route_id, trip_id, feed_timestamp FROM records
+  WHERE route_id IS NOT NULL AND feed_timestamp IS NOT NULL AND trip_id <> ''
+),
+rounds AS (SELECT DISTINCT feed_timestamp AS round FROM updates),
+seen AS (
+  SELECT DISTINCT v.trip_id, r.round FROM vehicles v ASOF JOIN rounds r ON v.feed_timestamp >= r.round
+  WHERE v.feed_timestamp - r.round < 30
+)
+SELECT service_date, route_id, count(*) AS n_trip_updates, count(s.round) AS n_covered,
+       count(s.round) / count(*) AS coverage
+FROM updates u LEFT JOIN seen s ON s.trip_id = u.trip_id AND s.round = u.feed_timestamp
+GROUP BY 1, 2"""
+
+VEHICLE_HEADWAYS = f"""WITH landing_lines AS (SELECT * FROM round_lines),
+vehicles AS ({READ_VEHICLE_POSITIONS}),
+passages AS (
+  SELECT service_date, route_id, stop_id, trip_id, min(feed_timestamp) AS passed_at FROM vehicles
+  WHERE current_status = 1 AND route_id IS NOT NULL AND trip_id <> '' AND stop_id <> '' AND feed_timestamp IS NOT NULL
+  GROUP BY ALL
+),
+stops AS (
+  SELECT service_date, route_id, stop_id, list_sort(list(passed_at)) AS times FROM passages GROUP BY ALL
+),
+gaps AS (SELECT *, [times[i + 1] - times[i] FOR i IN range(1, len(times))] AS gaps FROM stops WHERE len(times) > 1)
+SELECT service_date, route_id, stop_id, len(gaps) AS n_headways, list_avg(gaps) AS avg_headway_sec,
+       list_min(gaps) AS min_headway_sec, list_max(gaps) AS max_headway_sec
+FROM gaps"""

@@ -9,7 +9,7 @@ import math
 
 import duckdb
 
-TABLES = ("landing_files", "landing_lines", "feed_snapshots", "day_markers", "published_route_metrics")
+TABLES = ("landing_files", "landing_lines", "round_lines", "feed_snapshots", "day_markers", "published_route_metrics")
 
 
 def duck(tables_dir: str, sql: str):

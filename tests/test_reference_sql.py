@@ -31,6 +31,11 @@ CASES = [
     ("reconcile_load", jobs.reconcile_load, sql.RECONCILE_LOAD),
     ("read_vehicle_positions", jobs.read_vehicle_positions, sql.READ_VEHICLE_POSITIONS),
     ("stop_delay_profile", jobs.stop_delay_profile, sql.STOP_DELAY_PROFILE),
+    ("prediction_accuracy", jobs.prediction_accuracy, sql.PREDICTION_ACCURACY),
+    ("prediction_stability", jobs.prediction_stability, sql.PREDICTION_STABILITY),
+    ("trip_delay_progression", jobs.trip_delay_progression, sql.TRIP_DELAY_PROGRESSION),
+    ("vehicle_coverage", jobs.vehicle_coverage, sql.VEHICLE_COVERAGE),
+    ("vehicle_headways", jobs.vehicle_headways, sql.VEHICLE_HEADWAYS),
 ]
 
 
