@@ -8,12 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from headway import schemas
+from headway.functions.time import parse_day
+from headway.operators import quality
 from headway.operators.clean import clean_trip_updates
 from headway.operators.metrics import route_daily_metrics
+from headway.plans.ingest import ingest_snapshots
+from headway.sinks.landing import mark_finished_days
 from headway.sinks.partitions import overwrite_days
+from headway.sinks.warehouse import publish_days, read_serving
 from headway.sources.days import read_days
-from headway.sources.landing import parse_trip_updates, trip_update_lines
-from headway.functions.time import parse_day
+from headway.sources.landing import (list_landing_files, parse_trip_updates, read_landing_lines, read_markers,
+                                     trip_update_lines)
 
 
 def landing_dates(lines: DataFrame) -> list[dt.date]:
@@ -55,7 +60,8 @@ def silver_to_gold(spark: SparkSession, silver_path: str, gold_path: str, dates,
 
 # ---- the whole daily run -------------------------------------------------------------------
 
-STEPS = ("gate", "validate", "clean", "aggregate", "publish", "reconcile")
+PROBLEM_TYPES = {"service_date": "date", "check_name": "string", "file_name": "string", "line_no": "int",
+                 "column_name": "string", "missing_keys": "array<string>", "observed": "bigint", "expected": "bigint"}
 
 
 def _count_by_date(df: DataFrame) -> dict[dt.date, int]:
@@ -76,14 +82,11 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
     Each date stops at its first failed step. Every step works on all dates that
     are still going at once (one Spark job per step, not per date), and the
     only driver-side data are per-date counts. Problems of every step are kept
-    as rows under ``problems_path`` (partitioned by date and step); silver and
+    as rows under ``problems_path`` (partitioned by step and date); silver and
     gold are written only for dates that pass validation, and the serving
     table changes only for dates that reach publish. Returns one row per date:
     ``failed_step``, ``n_problems`` and ``n_gold_rows`` (NULL unless published).
     """
-    from headway.operators import quality
-    from headway.sinks.warehouse import publish_days, read_serving
-
     if dates is None:
         span = quality.requested_dates(files.select(parse_day("landing_date").alias("service_date")))
         dates = sorted(r.service_date for r in span.collect())
@@ -94,9 +97,15 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
     dates_df = spark.createDataFrame([(d,) for d in dates], "service_date date")
     outcome: dict[dt.date, tuple[str | None, int, int | None]] = {}
 
-    def keep_problems(df: DataFrame, step: str) -> None:
-        overwrite_days(df.withColumn("step", F.lit(step)), f"{problems_path.rstrip('/')}/step={step}", going,
-                       clear_empty=True)
+    def keep_problems(df: DataFrame, step: str, days: list[dt.date]) -> None:
+        rows = df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c)
+                           for c, t in PROBLEM_TYPES.items()])
+        overwrite_days(rows, f"{problems_path.rstrip('/')}/step={step}", days)
+
+    def keep_failed(check: str, step: str, days: list[dt.date]) -> None:
+        """One problem for each of ``days`` that failed ``step``."""
+        failed = [(d, check) for d in days if d in outcome]
+        keep_problems(spark.createDataFrame(failed, "service_date date, check_name string"), step, days)
 
     # gate: a completion marker must exist
     marked = {r.service_date for r in quality.marked_days(markers).join(dates_df, "service_date", "left_semi")
@@ -104,6 +113,7 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
     for d in dates:
         if d not in marked:
             outcome[d] = ("gate", 1, None)
+    keep_failed("marker_missing", "gate", dates)
     going = [d for d in dates if d not in outcome]
 
     # validate
@@ -111,7 +121,7 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
         going_df = spark.createDataFrame([(d,) for d in going], "service_date date")
         problems = quality.validate_landing(going_df, files, lines.where(_of_days(going)), markers, min_files, min_rows)
         problems = problems.checkpoint(eager=True)
-        keep_problems(problems, "validate")
+        keep_problems(problems, "validate", going)
         for d, n in _count_by_date(problems).items():
             outcome[d] = ("validate", n, None)
     going = [d for d in going if d not in outcome]
@@ -127,6 +137,7 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
         report = publish_days(gold, serving_path, going)
         for r in report.where(F.col("status") == "refused").collect():
             outcome[r.service_date] = ("publish", 1, None)
+        keep_failed("empty_gold", "publish", going)
     published = [d for d in going if d not in outcome]
 
     # reconcile the serving table with gold
@@ -138,9 +149,7 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
         expected = gold.groupBy("service_date").agg(F.count("*").alias("expected_rows"))
         profile = quality.null_profile(read_serving(spark, serving_path), pub_df)
         problems = quality.reconcile_load(profile, expected).checkpoint(eager=True)
-        going = published
-        keep_problems(problems.select("service_date", "check_name", F.col("column_name").alias("file_name"),
-                                      "observed", "expected"), "reconcile")
+        keep_problems(problems, "reconcile", published)
         for d, n in _count_by_date(problems).items():
             outcome[d] = ("reconcile", n, None)
 
@@ -151,3 +160,26 @@ def run_days(spark: SparkSession, files: DataFrame, lines: DataFrame, markers: D
         rows.append((d, step, n, n_gold))
     return spark.createDataFrame(rows, "service_date date, failed_step string, n_problems bigint, "
                                        "n_gold_rows bigint")
+
+
+# ---- everything again from the archive -----------------------------------------------------
+
+def rebuild_from_archive(spark: SparkSession, snapshots: DataFrame, root: str) -> DataFrame:
+    """Land, mark, validate, clean and aggregate all archived ``snapshots`` under ``root``.
+
+    Only finished days go on from the landing folder. Their problems are kept as rows under
+    ``root/problems`` and do not stop them. Returns gold with ``n_snapshots``, the number of
+    trip-update snapshots of the date.
+    """
+    landing, silver, gold = (f"{root.rstrip('/')}/{name}" for name in ("landing", "silver", "gold"))
+    ingest_snapshots(snapshots, landing)
+    days = mark_finished_days(spark, landing)
+    files, lines = list_landing_files(spark, landing), read_landing_lines(spark, landing, dates=days)
+    dates = spark.createDataFrame([(d,) for d in days], "service_date date")
+    overwrite_days(quality.validate_landing(dates, files, lines, read_markers(spark, landing)),
+                   f"{root.rstrip('/')}/problems", days)
+    bronze_to_silver(lines, silver, days)
+    silver_to_gold(spark, silver, gold, days)
+    counts = (trip_update_lines(files).groupBy(parse_day("landing_date").alias("service_date"))
+              .agg(F.count("*").alias("n_snapshots")))
+    return read_days(spark, gold, schemas.GOLD, days).join(counts, "service_date")

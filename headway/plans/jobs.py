@@ -193,6 +193,13 @@ def ingest_vehicle_positions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _ingest_one(spark, tables_dir, "vehicle_positions")
 
 
+def rebuild_from_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily measures per route of every finished day, from nothing but the archived snapshots."""
+    return daily.rebuild_from_archive(spark, _snapshots(spark, tables_dir), work_path(spark, "rebuilt")).select(
+        "service_date", "route_id", "avg_delay_sec", "max_delay_sec", "p90_delay_sec", "pct_late", "n_trips",
+        "n_predictions", "n_snapshots")
+
+
 # ---- handing results to the warehouse ------------------------------------------------------
 
 def stage_days(spark: SparkSession, tables_dir: str) -> DataFrame:

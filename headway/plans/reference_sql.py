@@ -120,7 +120,7 @@ SELECT make_timestamp(window_epoch * 1000000) AS window_start,
 FROM live GROUP BY window_epoch, route_id"""
 
 # One file per micro-batch in arrival order; the watermark is the running maximum of earlier files, minus 120 s.
-_WATERMARKED = _LIVE_ROWS + r""",
+WATERMARKED = _LIVE_ROWS + r""",
 trip_files AS (
   SELECT landing_date, file_name, landed_at FROM landing_files
   WHERE regexp_full_match(file_name, 'trip_updates_[0-9]+\.json')
@@ -141,7 +141,7 @@ judged AS (
   FROM live l JOIN file_wm w ON l.landing_date = w.landing_date AND l.file_name = w.file_name
 )"""
 
-LIVE_ROUTE_DELAY = "WITH " + _WATERMARKED + """
+LIVE_ROUTE_DELAY = "WITH " + WATERMARKED + """
 SELECT make_timestamp(window_epoch * 1000000) AS window_start,
        make_timestamp((window_epoch + 300) * 1000000) AS window_end, route_id,
        avg(delay_sec) AS avg_delay_sec, count(*) AS n_predictions
@@ -149,7 +149,7 @@ FROM judged WHERE NOT dropped GROUP BY window_epoch, route_id"""
 
 LIVE_ROUTE_DELAY_RESTART = LIVE_ROUTE_DELAY
 
-LATE_ROWS_DROPPED = "WITH " + _WATERMARKED + """
+LATE_ROWS_DROPPED = "WITH " + WATERMARKED + """
 SELECT make_timestamp(window_epoch * 1000000) AS window_start, route_id, count(*) AS n_dropped
 FROM judged WHERE dropped GROUP BY window_epoch, route_id"""
 

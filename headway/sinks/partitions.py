@@ -22,10 +22,12 @@ def _observed_dates(obs: Observation, out: DataFrame, partition_col: str) -> set
 
 
 def clear_days(spark, path: str, dates, schema, partition_col: str = "service_date") -> None:
-    """Overwrite each of ``dates`` with an empty result (the date ends with no rows)."""
+    """Overwrite each of ``dates`` that the table has with an empty result (the date ends with no rows)."""
     for d in sorted({_as_date(x) for x in dates}):
-        spark.createDataFrame([], schema).write.mode("overwrite").parquet(
-            f"{path.rstrip('/')}/{partition_col}={d.isoformat()}")
+        folder = f"{path.rstrip('/')}/{partition_col}={d.isoformat()}"
+        hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(folder)
+        if hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
 
 
 def overwrite_days(df: DataFrame, path: str, dates, partition_col: str = "service_date",

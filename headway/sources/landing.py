@@ -20,6 +20,7 @@ from headway.functions.json_lines import records
 from headway.functions.names import is_trip_file
 from headway.functions.time import parse_day
 
+DAY_FOLDERS = "[0-9][0-9][0-9][0-9]-[0-9][0-9]-[0-9][0-9]"
 DAY_DIR = r"([0-9]{4}-[0-9]{2}-[0-9]{2})/([^/]+)$"
 
 
@@ -30,13 +31,36 @@ def list_landing_files(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.format("landing_listing").load(root)
 
 
-def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*") -> DataFrame:
+def _found(spark: SparkSession, pattern: str) -> list:
+    """Status of each file or folder that matches a path pattern."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    return list(path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path) or [])
+
+
+def marker_paths(spark: SparkSession, root: str) -> list[tuple]:
+    """Path and modification time (epoch milliseconds) of each day's completion marker."""
+    return [(s.getPath(), s.getModificationTime()) for s in _found(spark, f"{root.rstrip('/')}/{DAY_FOLDERS}/_SUCCESS")]
+
+
+def read_markers(spark: SparkSession, root: str) -> DataFrame:
+    """``landing_date`` and ``marked_at`` of the days that are marked complete (one small row per day)."""
+    rows = [(path.getParent().getName(), at) for path, at in marker_paths(spark, root)]
+    return spark.createDataFrame(rows, "landing_date string, at long").select(
+        "landing_date", F.timestamp_millis("at").alias("marked_at"))
+
+
+def read_landing_lines(spark: SparkSession, root: str, pattern: str = "*", dates=None) -> DataFrame:
     """Every line of every finished landing file, numbered from 1.
 
     Each file is read whole (landing files are one snapshot each, so they are
     small) and split on line breaks; a final line break does not start a line.
+    Given ``dates``, only their folders are listed and read.
     """
-    raw = (spark.read.text(f"{root.rstrip('/')}/*/{pattern}", wholetext=True)
+    days = DAY_FOLDERS if dates is None else "{" + ",".join(map(str, dates)) + "}"
+    folders = f"{root.rstrip('/')}/{days}"
+    if dates == [] or not _found(spark, folders):
+        return spark.createDataFrame([], schemas.LANDING_LINES)
+    raw = (spark.read.option("pathGlobFilter", pattern).text(folders, wholetext=True)
            .select("value", F.col("_metadata.file_path").alias("fp"),
                    F.col("_metadata.file_modification_time").alias("landed_at")))
     parts = F.split(F.regexp_replace("value", r"\r?\n$", ""), r"\r?\n")
@@ -90,7 +114,4 @@ def parse_vehicle_positions(lines: DataFrame) -> DataFrame:
 
 def read_landing(spark: SparkSession, root: str, dates: list[str] | None = None) -> DataFrame:
     """Typed trip-update records of a landing folder, optionally for some dates only."""
-    lines = read_landing_lines(spark, root, "trip_updates_*.json")
-    if dates:
-        lines = lines.where(F.col("landing_date").isin(list(dates)))
-    return parse_trip_updates(lines)
+    return parse_trip_updates(read_landing_lines(spark, root, "trip_updates_*.json", dates))

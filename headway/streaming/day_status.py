@@ -1,7 +1,7 @@
 """Continuous completion status of landing dates, as files land.
 
-readStream (the landing listing source: every file, zero-byte included, contents never read) -> finished feed files
--> files per date (complete mode; the state is one row per date) ->
+readStream (``landing_days``: each date's number of finished files whenever it grows, zero-byte files included,
+contents never read) -> largest count per date (complete mode; the state is one row per date) ->
 foreachBatch: a date is complete once a later date has a file. Each micro-batch
 appends only the dates whose status changed to a change log partitioned by
 batch id, so a replayed batch rewrites its own partition and nothing else. The
@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from pyspark.sql.streaming import StreamingQuery
 
-from headway.functions.names import is_feed_file
 from headway.functions.time import parse_day
 from headway.sources.listing import register
 
@@ -62,23 +61,17 @@ def record_changes(log_path: str):
     return write_batch
 
 
-def file_counts_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = None
-                       ) -> DataFrame:
+def file_counts_stream(spark: SparkSession, landing_root: str) -> DataFrame:
     register(spark)
-    reader = spark.readStream.format("landing_listing")
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(landing_root)
-    feed = files.where(is_feed_file("file_name")).select(parse_day("landing_date").alias("service_date"))
-    return feed.where(F.col("service_date").isNotNull()).groupBy("service_date").agg(
-        F.count("*").alias("n_files"))
+    days = spark.readStream.format("landing_days").load(landing_root)
+    return (days.select(parse_day("landing_date").alias("service_date"), "n_files").where("service_date is not null")
+            .groupBy("service_date").agg(F.max("n_files").alias("n_files")))
 
 
 def start_day_status_stream(spark: SparkSession, landing_root: str, log_path: str, checkpoint: str,
-                            trigger_seconds: int | None = 60, max_files_per_trigger: int | None = None
-                            ) -> StreamingQuery:
+                            trigger_seconds: int | None = 60) -> StreamingQuery:
     """Start the status stream (``trigger_seconds=None`` processes what is there and stops)."""
-    counts = file_counts_stream(spark, landing_root, max_files_per_trigger)
+    counts = file_counts_stream(spark, landing_root)
     writer = (counts.writeStream.outputMode("complete").foreachBatch(record_changes(log_path))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(processingTime=f"{trigger_seconds} seconds") if trigger_seconds else \
@@ -87,11 +80,7 @@ def start_day_status_stream(spark: SparkSession, landing_root: str, log_path: st
 
 
 def day_status_stream(spark: SparkSession, landing_root: str, log_path: str, checkpoint: str) -> DataFrame:
-    """Process every landed file not yet seen by ``checkpoint``, then return the current status.
-
-    A run to completion takes everything available in one trigger (the listing
-    source has no per-trigger limit in that mode).
-    """
-    q = start_day_status_stream(spark, landing_root, log_path, checkpoint, None, None)
+    """Process every landed file not yet seen by ``checkpoint``, then return the current status."""
+    q = start_day_status_stream(spark, landing_root, log_path, checkpoint, None)
     q.awaitTermination()
     return current_status(spark, log_path)

@@ -8,9 +8,10 @@ state and the watermark all carry over.
 Hot table layout: partitioned by the epoch hour of the window start, with the
 real ``window_start``, ``window_end`` and ``route_id`` kept as data columns. Keys
 never pass through directory names, so '' and '01' stay strings and the
-repeated hour when clocks go back maps to two distinct windows. A day makes
-24 partitions instead of one directory per window and route; each micro-batch
-merges its changed rows into the hours it touches.
+repeated hour when clocks go back maps to two distinct windows. Rows are only
+ever added. A window's count only grows, so its current row is the one with the
+largest count, and a batch that is interrupted or replayed loses and doubles
+nothing.
 """
 
 from __future__ import annotations
@@ -26,8 +27,8 @@ from headway.functions.json_lines import records
 from headway.functions.names import TRIP_FILE_PATTERN
 from headway.operators.metrics import live_rows, windowed_avg_delay
 from headway.session import shared_root
+from headway.sources.days import read_days
 from headway.sources.snapshots import ANY_AGE
-from pyspark.sql.types import LongType, StructField, StructType
 
 WINDOW = "5 minutes"
 WATERMARK = "2 minutes"
@@ -49,49 +50,41 @@ def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_pe
     return records(lines, [], schemas.TRIP_UPDATE_FIELDS)
 
 
-def upsert_windows(hot_path: str):
-    """foreachBatch writer: replace exactly the (window, route) rows present in a micro-batch.
-
-    Update mode emits the full current value of every changed key. The rows of
-    the touched hours that the batch does not change are read back and kept.
-    With dynamic partition overwrite the new hour files are staged and swapped
-    in only when the job commits, after every task has read the old ones, so a
-    lost executor only retries its task. A replayed batch writes the same values
-    again, so the batch id is not needed.
-    """
+def add_windows(rows: DataFrame, hot_path: str) -> None:
+    """Add current values of some (window, route) rows to the hot table, in one file per hour."""
+    s = F.unix_seconds("window_start")
+    (rows.select(*HOT_COLUMNS).withColumn("hour_epoch", s - F.pmod(s, F.lit(3600)))
+     .repartition("hour_epoch").write.mode("append").partitionBy("hour_epoch").parquet(hot_path))
 
-    def write_batch(batch: DataFrame, _batch_id: int) -> None:
-        spark = batch.sparkSession
-        changed = batch.select(*HOT_COLUMNS).withColumn("hour_epoch", _hour_epoch()).persist()
-        hours = [r.hour_epoch for r in changed.select("hour_epoch").distinct().collect()]
-        if not hours:
-            changed.unpersist()
-            return
-        kept = (read_hot(spark, hot_path, with_hour=True).where(F.col("hour_epoch").isin(hours))
-                .join(changed.select("window_start", "route_id"), ["window_start", "route_id"], "left_anti"))
-        merged = kept.unionByName(changed)
-        (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("hour_epoch").parquet(hot_path))
-        changed.unpersist()
 
-    return write_batch
+def upsert_windows(hot_path: str):
+    """foreachBatch writer: update mode hands it the full current value of every changed (window, route)."""
+    return lambda batch, _batch_id: add_windows(batch, hot_path)
 
 
-def _hour_epoch() -> F.Column:
-    s = F.unix_seconds("window_start")
-    return s - F.pmod(s, F.lit(3600))
+def read_hot(spark: SparkSession, hot_path: str) -> DataFrame:
+    """The current row of every window and route."""
+    rows = read_days(spark, hot_path, schemas.HOT)
+    return rows.groupBy("window_start", "window_end", "route_id").agg(
+        F.max_by("avg_delay_sec", "n_predictions").alias("avg_delay_sec"),
+        F.max("n_predictions").alias("n_predictions")).select(*HOT_COLUMNS)
 
 
-def read_hot(spark: SparkSession, hot_path: str, with_hour: bool = False) -> DataFrame:
-    """The hot table's rows with their real keys."""
-    schema = StructType(schemas.HOT.fields + [StructField("hour_epoch", LongType())])
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(hot_path)
-    if not hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath):
-        df = spark.createDataFrame([], schema)
-    else:
-        df = spark.read.schema(schema).parquet(hot_path)
-    return df if with_hour else df.select(*HOT_COLUMNS)
+def restate_windows(hot_path: str, recount: DataFrame) -> DataFrame:
+    """Correct the hot table's windows that count fewer rows than ``recount`` does, and return them.
+
+    ``recount`` is ``windowed_avg_delay`` over everything that landed. Rows come back with the values
+    before (``live_avg_delay_sec`` NULL and ``live_n_predictions`` 0 if there was no row) and after.
+    """
+    spark = recount.sparkSession
+    shared_root(spark)
+    live = read_hot(spark, hot_path).drop("window_end").withColumnsRenamed(
+        {"avg_delay_sec": "live_avg_delay_sec", "n_predictions": "live_n_predictions"})
+    short = (recount.join(live, ["window_start", "route_id"], "left").fillna(0, ["live_n_predictions"])
+             .where(F.col("live_n_predictions") < F.col("n_predictions")).checkpoint())
+    add_windows(short, hot_path)
+    return short.select("window_start", "route_id", "live_avg_delay_sec", "live_n_predictions", "avg_delay_sec",
+                        "n_predictions")
 
 
 @dataclass

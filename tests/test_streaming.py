@@ -5,11 +5,12 @@ import os
 
 from pyspark.sql import functions as F
 
+from headway.operators import metrics
 from headway.operators.lateness import late_rows_dropped
 from headway.streaming import day_status as status_stream
 from headway.streaming import ingest as ingest_stream
 from headway.streaming import live
-from tests.helpers import T0, files_frame, json_line, lines_frame
+from tests.helpers import T0, files_frame, json_line, lines_frame, trip_rows
 
 BASE = 1_700_000_000
 
@@ -100,6 +101,35 @@ def test_day_status_stream_counts_empty_files_and_resumes(spark, scratch):
                                                            (dt.date(2026, 1, 4), False, 1)]
 
 
+def test_day_status_stream_counts_a_file_with_an_earlier_time(spark, scratch):
+    landing, log, ck = (f"{scratch}/{n}" for n in ("landing", "log", "ck"))
+    land(landing, "2026-01-01", "trip_updates_1.json", ["{}"], 50)
+    status_stream.day_status_stream(spark, landing, log, ck)
+    land(landing, "2026-01-01", "trip_updates_2.json", ["{}"], 10)
+    (day,) = status_stream.day_status_stream(spark, landing, log, ck).collect()
+    assert day.n_files == 2
+
+
+def test_an_interrupted_batch_loses_no_window(spark, scratch):
+    def windows(rows):
+        return metrics.windowed_avg_delay(metrics.live_rows(trip_rows(spark, [
+            (T0 + at, "t", route, 0, None, "s", 1, delay, None) for at, route, delay in rows])))
+
+    hot = f"{scratch}/hot"
+    write = live.upsert_windows(hot)
+    write(windows([(0, "A", 10), (0, "B", 20)]), 0)
+    second = windows([(0, "A", 10), (30, "A", 30)])
+    write(second, 1)
+    # The batch ran again, as after a crash before its end was noted.
+    write(second, 1)
+    got = sorted((r.route_id, r.avg_delay_sec, r.n_predictions) for r in live.read_hot(spark, hot).collect())
+    assert got == [("A", 20.0, 2), ("B", 20.0, 1)]
+    recount = windows([(0, "A", 10), (30, "A", 30), (60, "A", 50), (0, "B", 20), (0, "", 5)])
+    restated = sorted(tuple(r)[1:] for r in live.restate_windows(hot, recount).collect())
+    assert restated == [("", None, 0, 5.0, 1), ("A", 20.0, 2, 30.0, 3)]
+    assert live.restate_windows(hot, recount).count() == 0 and live.read_hot(spark, hot).count() == 3
+
+
 def test_ingest_stream_lands_repeated_snapshots_once(spark, scratch):
     from headway.functions.feed_message import feed_message_class
 
