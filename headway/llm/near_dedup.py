@@ -159,6 +159,6 @@ def near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame
 
 
 def drop_near_copies(docs: DataFrame, percent: int = 80, words: int = 5) -> DataFrame:
-    """``docs`` with one document of each group of near copies, that with the smallest id."""
-    kept = near_copies(docs, percent, words).where("kept").select(F.col("doc_id").alias("kept_id")).distinct()
+    """``docs`` with one document of each group of near copies, that with the smallest id. Rows with a null id stay."""
+    kept = near_copies(docs, percent, words).where("kept or doc_id is null").select(F.col("doc_id").alias("kept_id")).distinct()
     return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")

@@ -36,7 +36,7 @@ def _distinct(rows: DataFrame, copies: int) -> DataFrame:
             .withColumn("dims", F.size("vector")))
 
 
-def build_index(rows: DataFrame, copies: int, shard_rows: int = SHARD_ROWS) -> DataFrame:
+def build_index(rows: DataFrame, copies: int, shard_rows: int) -> DataFrame:
     """One row per shard of at most about ``shard_rows`` distinct vectors of one length, with their graph.
 
     ``rows`` has ``id`` and ``vector``. Of equal vectors the ``copies`` smallest ids are kept, which is all that
@@ -96,7 +96,7 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     """
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                        F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(F.col("vector")) & F.col("id").isNotNull())
-    index = build_index(rows, k + 1)
+    index = build_index(rows, k + 1, SHARD_ROWS)
     asking = written(rows.where("asks").select("id", "vector").withColumn("key", F.concat_ws(
         "-", F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))), "query-vectors")
     distinct = asking.groupBy("key").agg(F.first("vector").alias("vector"))
