@@ -19,12 +19,18 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "headway", shuffle_partitions: int = 8,
+def build_session(master: str | None = "local[*]", app_name: str = "headway", shuffle_partitions: int = 8,
                   extra: dict[str, str] | None = None) -> SparkSession:
-    """Create (or return) a session with the settings above."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or return) a session with the settings above.
+
+    With ``master=None``, as under ``spark-submit``, the master and the number of
+    shuffle partitions are those that the cluster sets.
+    """
+    builder = SparkSession.builder.appName(app_name)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if master:
+        builder = builder.master(master)
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     conf.update(extra or {})
     for k, v in conf.items():
