@@ -1,14 +1,15 @@
 """Remove passages of several lines that occur again elsewhere in the corpus.
 
-Each text is cut into chunks of lines where a rolling hash over the hashes of
-neighbouring lines says so, so the same passage is cut alike wherever it
-stands. Of equal chunks the first one stays: that of the smallest document id,
-then the smallest place. Others are removed once their bytes have been compared
-with those of the first.
+A passage is found by its pieces: chunks of lines, cut where a rolling hash over
+the hashes of neighbouring lines says so, and every two neighbouring lines, which
+reach to the passage's real ends. Of equal pieces the first one stays: that of the
+smallest document id, then the smallest place. Others are confirmed by a SHA-256
+digest of their bytes, and those that overlap are joined and removed as a whole.
 """
 
 from __future__ import annotations
 
+import hashlib
 import re
 
 import numpy as np
@@ -25,68 +26,86 @@ DIVISOR = 2
 WORD = re.compile(r"\w")
 
 
-def chunks(text: str) -> list[tuple[int, int]]:
-    """(first line, line after the last) of each chunk of ``text``'s lines."""
-    lines = text.split("\n")
-    if len(lines) <= LEAST_LINES:
-        return [(0, len(lines))]
+def _rolled(lines: list[str]) -> np.ndarray:
+    """A hash of each line and the one before it."""
     hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64)
     rolled = hashes.copy()
     rolled[1:] += hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)
+    return rolled
+
+
+def _chunks(rolled: np.ndarray) -> list[tuple[int, int]]:
+    """(first line, line after the last) of each chunk of the lines with these hashes."""
     out, start = [], 0
     for end in (np.flatnonzero((rolled >> np.uint64(20)) % np.uint64(DIVISOR) == 0) + 1).tolist():
-        if end - start >= LEAST_LINES and len(lines) - end >= LEAST_LINES:
+        if end - start >= LEAST_LINES and len(rolled) - end >= LEAST_LINES:
             out.append((start, end))
             start = end
-    return [*out, (start, len(lines))]
+    return [*out, (start, len(rolled))]
+
+
+def pieces(lines: list[str]) -> list[tuple[int, int, int]]:
+    """(first line, line after the last, hash) of every two neighbouring lines and of each longer chunk."""
+    if len(lines) < LEAST_LINES:
+        return []
+    rolled = _rolled(lines)
+    pairs = [(k, k + 2, h) for k, h in enumerate(rolled[1:].view(np.int64).tolist())]
+    return pairs + [(a, b, xxhash.xxh3_64_intdigest("\n".join(lines[a:b])) - 2 ** 63)
+                    for a, b in _chunks(rolled) if b - a > 2]
 
 
-def _chunk_texts(text: str) -> list[tuple[int, str]]:
-    """Number and text of the chunks that may be removed: those of several lines that have words."""
-    lines = text.split("\n")
-    return [(i, body) for i, (a, b) in enumerate(chunks(text)) if b - a >= LEAST_LINES
-            and WORD.search(body := "\n".join(lines[a:b]))]
+def joined_passages(lines: list[str], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The passages that overlapping pieces make up, without those that have no words."""
+    out: list[tuple[int, int]] = []
+    for a, b in sorted(found):
+        if out and a < out[-1][1]:
+            out[-1] = (out[-1][0], max(b, out[-1][1]))
+        else:
+            out.append((a, b))
+    return [(a, b) for a, b in out if any(map(WORD.search, lines[a:b]))]
 
 
 def _column(name: str, kind: T.DataType) -> T.StructField:
     return T.StructField(name, kind)
 
 
-def repeated_chunks(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removals``, the (number, hash) of each chunk that repeats an earlier one byte for byte."""
-    id_type = docs.schema["doc_id"].dataType
-    place = [_column("doc_id", id_type), _column("number", T.IntegerType()), _column("hash", T.LongType())]
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``removals``, the (start, stop, hash) of each piece that repeats an earlier one byte for byte."""
+    place = [_column("doc_id", docs.schema["doc_id"].dataType), _column("start", T.IntegerType()),
+             _column("stop", T.IntegerType()), _column("hash", T.LongType())]
     texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
 
     def hashed(rows: dict[str, list]) -> dict:
-        found = [(d, i, xxhash.xxh3_64_intdigest(body) - 2 ** 63)
-                 for d, text in zip(rows["doc_id"], rows["text"]) for i, body in _chunk_texts(text)]
-        return dict(zip(("doc_id", "number", "hash"), map(list, zip(*found)))) or {"doc_id": [], "number": [], "hash": []}
+        found = [(d, *piece) for d, text in zip(rows["doc_id"], rows["text"]) for piece in pieces(text.split("\n"))]
+        return dict(zip(("doc_id", "start", "stop", "hash"), map(list, zip(*found)))) or {c.name: [] for c in place}
 
-    places = written(map_slices(texts, hashed, T.StructType(place)), "line-chunks")
-    firsts = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "number")).alias("first"), F.count("*").alias("n"))
+    places = written(map_slices(texts, hashed, T.StructType(place)), "line-pieces")
+    firsts = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
               .where("n > 1").drop("n"))
     suspects = (places.join(firsts, "hash").groupBy("doc_id")
-                .agg(F.collect_set(F.struct("number", "hash")).alias("suspects")))
+                .agg(F.collect_set(F.struct("start", "stop", "hash")).alias("suspects")))
 
-    def cut(rows: dict[str, list]) -> dict:
-        out: dict[str, list] = {"doc_id": [], "number": [], "hash": [], "body": []}
+    def digested(rows: dict[str, list]) -> dict:
+        out: dict[str, list] = {name: [] for name in ("doc_id", "start", "stop", "hash", "digest")}
         for d, text, suspects in zip(*(rows[c] for c in ("doc_id", "text", "suspects"))):
-            wanted = {(s["number"], s["hash"]) for s in suspects}
-            for i, body in _chunk_texts(text):
-                if (i, h := xxhash.xxh3_64_intdigest(body) - 2 ** 63) in wanted:
-                    for name, value in zip(out, (d, i, h, body)):
-                        out[name].append(value)
+            lines = text.split("\n")
+            wanted = {(s["start"], s["stop"], s["hash"]) for s in suspects}
+            for a, b, h in filter(wanted.__contains__, pieces(lines)):
+                digest = hashlib.sha256("\n".join(lines[a:b]).encode()).digest()
+                for name, value in zip(out, (d, a, b, h, digest)):
+                    out[name].append(value)
         return out
 
-    bodies = written(map_slices(texts.join(suspects, "doc_id"), cut,
-                                T.StructType([*place, _column("body", T.StringType())])), "line-chunk-texts")
-    kept = bodies.join(firsts, "hash").where((F.col("doc_id") == F.col("first.doc_id"))
-                                             & (F.col("number") == F.col("first.number")))
-    kept = kept.groupBy("hash").agg(F.min("body").alias("kept_body"), F.first("first").alias("first"))
-    later = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("number") != F.col("first.number"))
-    return (bodies.join(kept, "hash").where(later & (F.col("body") == F.col("kept_body")))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("number", "hash")).alias("removals")))
+    digests = written(map_slices(texts.join(suspects, "doc_id"), digested,
+                                 T.StructType([*place, _column("digest", T.BinaryType())])), "line-piece-digests")
+    kept = digests.join(firsts, "hash").where((F.col("doc_id") == F.col("first.doc_id"))
+                                              & (F.col("start") == F.col("first.start")))
+    kept = kept.groupBy("hash").agg(F.min("digest").alias("kept_digest"), F.first("first").alias("first"))
+    # Within a document, a piece that overlaps the first one is a part of it.
+    later = ((F.col("doc_id") != F.col("first.doc_id"))
+             | (F.col("start") >= F.col("first.start") + F.col("stop") - F.col("start")))
+    return (digests.join(kept, "hash").where(later & (F.col("digest") == F.col("kept_digest")))
+            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop", "hash")).alias("removals")))
 
 
 def drop_repeated_lines(docs: DataFrame, count_col: str | None = None) -> DataFrame:
@@ -95,25 +114,21 @@ def drop_repeated_lines(docs: DataFrame, count_col: str | None = None) -> DataFr
     Every row stays, one whose whole text repeats others with an empty text. Rows with a null id or text stay
     as they are. ``n_chars``, if there is one, counts the new text. ``count_col`` adds the number of lines removed.
     """
-    removals = repeated_chunks(docs).withColumnRenamed("doc_id", "removal_id")
+    removals = repeated_pieces(docs).withColumnRenamed("doc_id", "removal_id")
     joined = docs.join(removals, docs["doc_id"] == removals["removal_id"], "left").drop("removal_id")
     schema = T.StructType([*docs.schema.fields, *([T.StructField(count_col, T.LongType())] if count_col else [])])
 
     def rebuild(rows: dict[str, list]) -> dict:
         removed = []
         for k, (text, found) in enumerate(zip(rows["text"], rows["removals"])):
-            gone = 0
+            gone: set[int] = set()
             if found and text:
-                wanted = {(r["number"], r["hash"]) for r in found}
-                lines, kept = text.split("\n"), []
-                for i, (a, b) in enumerate(chunks(text)):
-                    body = lines[a:b]
-                    if (i, xxhash.xxh3_64_intdigest("\n".join(body)) - 2 ** 63) in wanted:
-                        gone += b - a
-                    else:
-                        kept += body
-                rows["text"][k] = "\n".join(kept)
-            removed.append(gone)
+                wanted = {(r["start"], r["stop"], r["hash"]) for r in found}
+                lines = text.split("\n")
+                repeated = [(a, b) for a, b, h in pieces(lines) if (a, b, h) in wanted]
+                gone = {i for a, b in joined_passages(lines, repeated) for i in range(a, b)}
+                rows["text"][k] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+            removed.append(len(gone))
         if "n_chars" in rows:
             rows["n_chars"] = [n if t is None else len(t) for n, t in zip(rows["n_chars"], rows["text"])]
         return {**rows, count_col: removed}
