@@ -28,7 +28,9 @@ ASSIGN = re.compile(
 ASSIGN_HINTS = ("password", "passwd", "secret", "token", "key")
 ACCESS = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX = re.compile(r"(?<![0-9a-f])[0-9a-f]{32,}")
-LONG_TOKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_-]{20,}={0,2}(?![A-Za-z0-9+/_=-])")
+# A "=" before a token, or between a name and its value, is no part of it; one or two at the end are padding.
+LONG_TOKEN = re.compile(
+    r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?:={1,2}(?![A-Za-z0-9+/_=-])|(?![A-Za-z0-9+/_-]))")
 PLAIN_WORD = re.compile(r"[A-Z]?[a-z]+(?:[-_/][A-Za-z]?[a-z]*)*|[A-Z_/+-]+|[0-9_/+=-]+")
 
 # Alphabets in the order of their values, and how unevenly ordinary text uses them: the chance that two of its
