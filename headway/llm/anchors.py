@@ -7,6 +7,8 @@ suffixes that start at anchors finds every repeated window.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 
 WINDOW = 50
@@ -54,6 +56,11 @@ def leading_bytes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndar
     return words[:, 0].astype(np.uint64), (_mixed(words[:, 1].astype(np.uint64)) >> np.uint64(32)).astype(np.uint32)
 
 
+def start_keys(lead: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """One number for the leading bytes and the hash of the next ones."""
+    return _mixed(lead * _BASE + rest.astype(np.uint64)).view(np.int64)
+
+
 def in_several(lead: np.ndarray, rest: np.ndarray, doc: np.ndarray) -> np.ndarray:
     """Rows whose leading bytes occur in more than one document."""
     if not len(lead):
@@ -73,12 +80,9 @@ def contexts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndar
     return around, np.minimum(at - starts, BEFORE).astype(np.uint8), np.minimum(ends - at, WINDOW).astype(np.uint8)
 
 
-def repeated_windows(around: np.ndarray, before: np.ndarray, after: np.ndarray, doc: np.ndarray) -> np.ndarray:
-    """For each anchor a bit set: bit ``a`` if the window that starts ``a`` bytes before it is in a smaller document."""
-    order = np.argsort(doc, kind="stable")
-    around, before, after, doc = around[order], before[order], after[order], doc[order]
-    masks = np.zeros(len(doc), np.int64)
-    value = np.zeros(len(doc), np.uint64)
+def window_hashes(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each ``a``, the anchors with a whole window that starts ``a`` bytes before them, and those windows' hashes."""
+    value = np.zeros(len(around), np.uint64)
     for k in range(WINDOW - 1, -1, -1):
         value = value * _BASE + _TABLE[around[:, BEFORE + k]]
     for a in range(BEFORE + 1):
@@ -87,10 +91,20 @@ def repeated_windows(around: np.ndarray, before: np.ndarray, after: np.ndarray,
             value = (value - _TABLE[around[:, first + WINDOW]] * _TOP) * _BASE + _TABLE[around[:, first]]
         rows = np.flatnonzero((before >= a) & (after >= WINDOW - a))
         if len(rows):
-            rows = rows[np.argsort(value[rows], kind="stable")]
-            new = np.concatenate([[True], np.diff(value[rows]) != 0])
-            smallest = doc[rows[np.flatnonzero(new)]][np.cumsum(new) - 1]
-            masks[rows[doc[rows] > smallest]] |= 1 << a
+            yield a, rows, value[rows]
+
+
+def repeated_windows(around: np.ndarray, before: np.ndarray, after: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """For each anchor a bit set: bit ``a`` if the window that starts ``a`` bytes before it is in a smaller document."""
+    order = np.argsort(doc, kind="stable")
+    around, before, after, doc = around[order], before[order], after[order], doc[order]
+    masks = np.zeros(len(doc), np.int64)
+    for a, rows, value in window_hashes(around, before, after):
+        by_value = np.argsort(value, kind="stable")
+        rows, value = rows[by_value], value[by_value]
+        new = np.concatenate([[True], np.diff(value) != 0])
+        smallest = doc[rows[np.flatnonzero(new)]][np.cumsum(new) - 1]
+        masks[rows[doc[rows] > smallest]] |= 1 << a
     out = np.empty_like(masks)
     out[order] = masks
     return out

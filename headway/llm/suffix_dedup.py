@@ -3,7 +3,8 @@
 Suffixes that start at content-chosen anchors are range-partitioned by their
 leading bytes, with splitters from a sample, and sorted in each bucket. Those
 that share their start with another document's are compared over all windows
-around the anchor.
+around the anchor. Starts that very many documents share would fill a bucket;
+their windows are grouped by hash instead, which combines equal ones early.
 """
 
 from __future__ import annotations
@@ -23,6 +24,9 @@ from headway.llm.storage import written
 
 BUCKET_BYTES = 16_000_000
 SAMPLED_TEXTS = 2000
+FREQUENT = 50_000  # documents with the same start, from which on it is kept out of the buckets
+SAMPLED_HITS = 20  # how many of them the sample for that is expected to hold
+SALTS = 32
 
 
 def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -53,7 +57,59 @@ def _splitters(texts: DataFrame) -> np.ndarray:
     found = np.sort(np.array([r.lead for r in sample.collect()], np.int64).astype(np.uint64) << np.uint64(1))
     if not len(found):
         return np.empty(0, np.uint64)
-    return np.unique(found[(np.arange(1, buckets) * len(found)) // buckets])
+    return found[(np.arange(1, buckets) * len(found)) // buckets]
+
+
+def _buckets(splitters: np.ndarray, lead: np.ndarray, rest: np.ndarray) -> np.ndarray:
+    """The bucket of each suffix. Leading bytes that fill several buckets are spread over them by the next bytes."""
+    low, high = (np.searchsorted(splitters, lead, side=side) for side in ("left", "right"))
+    return np.where(high > low, low + 1 + rest % np.maximum(high - low, 1), low)
+
+
+def _frequent_starts(texts: DataFrame) -> np.ndarray:
+    """Sorted keys of the starts that about ``FREQUENT`` documents or more share, judged by a sample of documents."""
+    def keys(rows: dict[str, list]) -> dict:
+        data, ends = _joined(rows["text"])
+        text, at = A.anchors(data, ends)
+        if not len(text):
+            return {"key": []}
+        found = A.start_keys(*A.leading_bytes(data, np.concatenate([[0], ends[:-1]])[text] + at))
+        return {"key": np.unique(np.stack([text, found]), axis=1)[1]}
+
+    step = max(1, FREQUENT // SAMPLED_HITS)
+    sample = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(step)) == 0)
+    counts = map_slices(sample, keys, T.StructType([T.StructField("key", T.LongType())])).groupBy("key").count()
+    return np.sort(np.array([r.key for r in counts.where(F.col("count") >= max(2, FREQUENT // step // 2)).collect()], np.int64))
+
+
+def _frequent_repeats(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
+    """``doc_id``, ``at`` and ``mask`` of the windows around ``frequent`` starts that a smaller document has too."""
+    def windows(rows: dict[str, list]) -> dict:
+        data, ends = _joined(rows["text"])
+        text, at = A.anchors(data, ends)
+        none = {"doc_id": [], "at": [], "window": []}
+        if not len(text):
+            return none
+        starts = np.concatenate([[0], ends[:-1]])
+        hot = np.isin(A.start_keys(*A.leading_bytes(data, starts[text] + at)), frequent)
+        text, at = text[hot], at[hot]
+        found = [(text[k], at[k] - a, value.view(np.int64)) for a, k, value in A.window_hashes(
+            *A.contexts(data, starts[text], ends[text], at + starts[text]))] if len(text) else []
+        if not found:
+            return none
+        text, at, window = map(np.concatenate, zip(*found))
+        once = np.unique(np.stack([text, at]), axis=1, return_index=True)[1]
+        return {"doc_id": np.array(rows["doc_id"], np.int64)[text[once]], "at": at[once].astype(np.int32),
+                "window": window[once]}
+
+    schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("at", T.IntegerType()),
+                           T.StructField("window", T.LongType())])
+    found = written(map_slices(texts, windows, schema, 200), "frequent-windows")
+    firsts = (found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .where("first_id < last_id").select("window", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    return (found.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+            .repartition("window", "salt").join(firsts, ["window", "salt"]).where("doc_id > first_id")
+            .select("doc_id", "at", F.lit(1).cast("long").alias("mask")))
 
 
 def _packed(values: np.ndarray) -> bytes:
@@ -96,6 +152,7 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """
     splitters = _splitters(texts.where("doc_id is not null"))
     buckets = len(splitters) + 1
+    frequent = _frequent_starts(texts.where("doc_id is not null"))
 
     def suffixes(rows: dict[str, list]) -> dict:
         data, ends = _joined(rows["text"])
@@ -103,7 +160,12 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         if not len(text):
             return {n: [] for n in ("bucket", "lead", "rest", "doc", "at")}
         lead, rest = A.leading_bytes(data, np.concatenate([[0], ends[:-1]])[text] + at)
-        return _dealt(np.searchsorted(splitters, lead, side="right"), {
+        if len(frequent):
+            rare = ~np.isin(A.start_keys(lead, rest), frequent)
+            text, at, lead, rest = text[rare], at[rare], lead[rare], rest[rare]
+        if not len(text):
+            return {n: [] for n in ("bucket", "lead", "rest", "doc", "at")}
+        return _dealt(_buckets(splitters, lead, rest), {
             "lead": lead, "rest": rest, "doc": np.array(rows["doc_id"], np.int64)[text], "at": at.astype(np.uint32)})
 
     def shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -130,9 +192,9 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
         text, at = np.repeat(np.arange(len(some)), [len(p) for p in places]), np.concatenate(places)
         starts = np.concatenate([[0], ends[:-1]])
         around, before, after = A.contexts(data, starts[text], ends[text], at + starts[text])
-        lead = A.leading_bytes(data, at + starts[text])[0]
+        lead, rest = A.leading_bytes(data, at + starts[text])
         doc = np.array([rows["doc_id"][k] for k in some], np.int64)[text]
-        return _dealt(np.searchsorted(splitters, lead, side="right"),
+        return _dealt(_buckets(splitters, lead, rest),
                       dict(zip(names, (around, before, after, doc, at.astype(np.uint32)))))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -147,8 +209,10 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
 
     around = map_slices(texts.join(places, "doc_id", "left"), surroundings,
                         _blobs(["around", "before", "after", "doc", "at"]), 2000)
-    return (by_bucket(around).mapInArrow(compared, "doc_id long, at int, mask long")
-            .groupBy("doc_id").agg(F.collect_list(F.struct("at", "mask")).alias("repeats")))
+    repeats = by_bucket(around).mapInArrow(compared, "doc_id long, at int, mask long")
+    if len(frequent):
+        repeats = repeats.unionByName(_frequent_repeats(texts.where("doc_id is not null"), frequent))
+    return (repeats.groupBy("doc_id").agg(F.collect_list(F.struct("at", "mask")).alias("repeats")))
 
 
 def cut_repeats(docs: DataFrame) -> DataFrame:
