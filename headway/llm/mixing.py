@@ -85,9 +85,9 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
              block_words: int = 64, shards: int = 64, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """The documents' places in their sources, and the blocks that each output shard takes.
 
-    First frame, one row per document: ``doc_id``, ``source_no``, ``size``, ``source_size``, ``target`` and
-    ``start``, the number of its source's words before it. Second frame, one row per slot: ``source_no``,
-    ``shard``, ``turn`` (how often the block was used before) and ``block``. Weights repeat 5, 2, 1 over the
+    First frame, one row per document: ``doc_id``, ``source_no``, ``size``, ``source_size``, ``target``,
+    ``start``, the number of its source's words before it, and ``row_no``, which tells rows with the same id
+    apart. Second frame, one row per slot: ``source_no``, ``shard``, ``turn`` (how often the block was used before) and ``block``. Weights repeat 5, 2, 1 over the
     sources by code point, a null source last. One row per source is collected; ``sources`` are expected to be
     few, documents are not.
     """
@@ -112,7 +112,8 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
               .withColumn("base", F.sum("n").over(Window.partitionBy("source_no").orderBy("bucket")) - F.col("n"))
               .drop("n"))
     inside = Window.partitionBy("source_no", "bucket").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    placed = (known.withColumn("upto", F.sum("size").over(inside)).join(before, ["source_no", "bucket"])
+    placed = (known.withColumn("upto", F.sum("size").over(inside)).withColumn("row_no", F.row_number().over(inside))
+              .join(before, ["source_no", "bucket"])
               .withColumn("start", F.col("base") + F.col("upto") - F.col("size")).drop("base", "upto", "bucket"))
 
     dealt = deal_slots(slots, shards, seed)
@@ -151,7 +152,7 @@ def words_taken(docs: DataFrame, block_words: int = 64, shards: int = 64, seed:
     uses = taken.groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
     words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
              - F.greatest("start", F.col("block") * block_words))
-    row = ["doc_id", "size", "source_size", "target", "source_no", "start"]
+    row = ["doc_id", "size", "source_size", "target", "source_no", "start", "row_no"]
     return (_pieces(placed, block_words).join(uses, ["source_no", "block"], "left")
             .groupBy(*row).agg(F.sum(F.coalesce(words * F.col("uses"), F.lit(0))).alias("taken"))
             .select("doc_id", "size", "source_size", "target", "taken"))
