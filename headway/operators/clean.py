@@ -9,7 +9,7 @@ from headway.functions.time import DEFAULT_TZ, epoch_to_instant, local_date
 
 # Columns a prediction needs before it reaches silver (daily) or the live table.
 REQUIRED_DAILY = ("trip_id", "route_id", "stop_id", "delay_sec")
-REQUIRED_LIVE = ("route_id", "delay_sec", "feed_timestamp")
+REQUIRED_LIVE = ("route_id", "delay_sec", "event_time")
 
 # One prediction per trip, stop and snapshot within a date.
 DEDUPE_KEYS = ("service_date", "trip_id", "stop_id", "feed_timestamp")

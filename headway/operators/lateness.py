@@ -21,10 +21,9 @@ from pyspark.sql import functions as F
 from headway.functions.names import is_trip_file
 from headway.functions.time import parse_day
 from headway.session import shared_root
-from headway.operators.metrics import live_rows
+from headway.operators.metrics import delay_window, live_rows
 from headway.sources.landing import parse_trip_updates
 
-WINDOW_SEC = 300
 WATERMARK_SEC = 120
 ARRIVAL_ORDER = ("landed_at", "landing_date", "file_name")
 
@@ -63,21 +62,18 @@ def file_watermarks(files: DataFrame, per_file_max: DataFrame, watermark_sec: in
                         (F.col("_prior_max") - watermark_sec).alias("watermark_sec"))
 
 
-def late_rows_dropped(files: DataFrame, lines: DataFrame, window_sec: int = WINDOW_SEC,
-                      watermark_sec: int = WATERMARK_SEC) -> DataFrame:
+def late_rows_dropped(files: DataFrame, lines: DataFrame, watermark_sec: int = WATERMARK_SEC) -> DataFrame:
     """Per (window_start, route_id): rows the live stream discards as late.
 
-    The lines are parsed once: rows are counted per file, window and route
-    (with the latest feed time of each group), and both the files' watermarks
-    and the dropped counts are derived from that aggregate.
+    The lines are parsed once, into counts per file, window and route with the latest feed time
+    of each. That small table is kept, and both the files' watermarks and the dropped rows come from it.
     """
-    recs = live_rows(parse_trip_updates(lines))
-    start = F.col("feed_timestamp") - F.pmod(F.col("feed_timestamp"), F.lit(window_sec))
-    per_window = recs.groupBy("service_date", "file_name", start.alias("_start"), "route_id").agg(
-        F.count("*").alias("_n"), F.max("feed_timestamp").alias("_max_ts"))
+    shared_root(lines.sparkSession)
+    per_window = (live_rows(parse_trip_updates(lines))
+                  .groupBy("service_date", "file_name", "route_id", delay_window())
+                  .agg(F.count("*").alias("n_rows"), F.max("feed_timestamp").alias("_max_ts")).checkpoint())
     per_file = per_window.groupBy("service_date", "file_name").agg(F.max("_max_ts").alias("_max_ts"))
-    wm = file_watermarks(files, per_file, watermark_sec)
-    tagged = per_window.join(wm, ["service_date", "file_name"])
-    dropped = tagged.where(F.col("_start") + window_sec <= F.col("watermark_sec"))
-    return dropped.groupBy(F.timestamp_seconds("_start").alias("window_start"), "route_id").agg(
-        F.sum("_n").cast("bigint").alias("n_dropped"))
+    tagged = per_window.join(file_watermarks(files, per_file, watermark_sec), ["service_date", "file_name"])
+    closed = F.unix_seconds("span.end") <= F.col("watermark_sec")
+    return (tagged.where(closed).groupBy(F.col("span.start").alias("window_start"), "route_id")
+            .agg(F.sum("n_rows").alias("n_dropped")))

@@ -14,7 +14,7 @@ TRIP_AND_STOP = ("service_date", "trip_id", "stop_id")
 TRIP_IN_SNAPSHOT = ("service_date", "trip_id", "feed_timestamp")
 
 
-def _timed(silver: DataFrame, *named: str) -> DataFrame:
+def timed(silver: DataFrame, *named: str) -> DataFrame:
     """Rows with a snapshot time (as ``feed_timestamp``, epoch seconds) and no '' in the ``named`` columns."""
     rows = silver.where(F.col("event_time").isNotNull()).withColumn("feed_timestamp", F.unix_seconds("event_time"))
     for column in named:
@@ -34,7 +34,7 @@ def prediction_accuracy(silver: DataFrame, step_minutes: int = 5) -> DataFrame:
     still predicted in the last snapshot of their date may lie ahead and are left out.
     ``silver`` is read twice and should be a stored table.
     """
-    rows = _timed(silver, "trip_id", "stop_id")
+    rows = timed(silver, "trip_id", "stop_id")
     ends = rows.groupBy("service_date").agg(F.max("feed_timestamp").alias("last_snapshot"))
     stop = Window.partitionBy(*TRIP_AND_STOP)
     judged = (rows.withColumn("final_time", F.max("feed_timestamp").over(stop))
@@ -51,7 +51,7 @@ def prediction_accuracy(silver: DataFrame, step_minutes: int = 5) -> DataFrame:
 def prediction_stability(silver: DataFrame) -> DataFrame:
     """How much the predicted delay of a trip at a stop moves from one snapshot to the next, per date and route."""
     in_time = Window.partitionBy(*TRIP_AND_STOP).orderBy("feed_timestamp")
-    moved = (_timed(silver, "trip_id", "stop_id")
+    moved = (timed(silver, "trip_id", "stop_id")
              .withColumn("change", F.abs(_change("delay_sec", F.lag("delay_sec").over(in_time))))
              .where(F.col("change").isNotNull()))
     return moved.groupBy("service_date", "route_id").agg(
@@ -62,7 +62,7 @@ def prediction_stability(silver: DataFrame) -> DataFrame:
 
 def trip_delay_progression(silver: DataFrame) -> DataFrame:
     """Delay at the first and last stop of each trip in each snapshot, and the largest rise and drop between stops."""
-    rows = _timed(silver, "trip_id").where(F.col("stop_sequence").isNotNull())
+    rows = timed(silver, "trip_id").where(F.col("stop_sequence").isNotNull())
     along = Window.partitionBy(*TRIP_IN_SNAPSHOT).orderBy("stop_sequence", "stop_id")
     stepped = rows.withColumn("step", _change("delay_sec", F.lag("delay_sec").over(along)))
     place = F.struct("stop_sequence", "stop_id")

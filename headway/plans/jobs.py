@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import schemas
 from pyspark.sql import functions as F
 
-from headway.operators import feeds, inventory, lateness, metrics, predictions, quality, status, vehicles
-from headway.plans import daily, ingest
+from headway.operators import (feeds, inventory, lateness, metrics, network, positions, predictions, punctuality,
+                               quality, status, vehicles)
+from headway.plans import daily, ingest, revisions, summaries
 from headway.session import shared_root, work_path
 from headway.sinks import warehouse
+from headway.sinks.partitions import overwrite_days
 from headway.sinks.landing import read_landed
 from headway.sources.days import read_days
 from headway.sources.landing import parse_trip_updates, parse_vehicle_positions
@@ -261,3 +263,74 @@ def vehicle_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
 def vehicle_headways(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Time between successive vehicles at each stop."""
     return vehicles.vehicle_headways(parse_vehicle_positions(_round_lines(spark, tables_dir)))
+
+
+# ---- where vehicles were -------------------------------------------------------------------
+
+def _positions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return parse_vehicle_positions(_round_lines(spark, tables_dir))
+
+
+def position_at_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The last known vehicle position of each trip update."""
+    updates = parse_trip_updates(_round_lines(spark, tables_dir))
+    return positions.position_at_prediction(updates, _positions(spark, tables_dir))
+
+
+def vehicle_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unbroken runs of each vehicle's position reports."""
+    return positions.vehicle_runs(_positions(spark, tables_dir))
+
+
+def crowded_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Times when two or more vehicles stood at one stop."""
+    return positions.crowded_stops(positions.stays(_positions(spark, tables_dir)))
+
+
+# ---- how late routes run -------------------------------------------------------------------
+
+def delay_by_level(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily delay of the whole network, each route and each stop."""
+    return punctuality.delay_by_level(daily.silver_frame(_lines(spark, tables_dir)))
+
+
+def rolling_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay of each route over the past hour and the past five minutes, at each snapshot."""
+    return punctuality.rolling_punctuality(daily.silver_frame(_round_lines(spark, tables_dir)))
+
+
+def route_disruptions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Spells of 5-minute windows in which a route ran late without a break."""
+    rows = metrics.live_rows(parse_trip_updates(_round_lines(spark, tables_dir)))
+    return punctuality.route_disruptions(metrics.windowed_avg_delay(rows))
+
+
+def observed_punctuality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Punctuality by stops served, from a stored table of stop calls by date."""
+    silver_path, calls_path = work_path(spark, "silver"), work_path(spark, "stop-calls")
+    dates = daily.bronze_to_silver(_round_lines(spark, tables_dir), silver_path)
+    overwrite_days(punctuality.stop_calls(read_days(spark, silver_path, schemas.SILVER)), calls_path, dates)
+    calls = read_days(spark, calls_path, schemas.STOP_CALLS)
+    return punctuality.observed_punctuality(calls, _positions(spark, tables_dir))
+
+
+def route_graph(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which stop follows which on each route, from a stored table of stop patterns."""
+    path = work_path(spark, "stop-patterns")
+    network.stop_patterns(parse_trip_updates(_round_lines(spark, tables_dir))).write.parquet(path)
+    return network.route_graph(spark.read.parquet(path))
+
+
+def route_metrics_any_period(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The six measures per route over the week up to each day, from stored daily summaries."""
+    lines, path = _lines(spark, tables_dir), work_path(spark, "summaries")
+    summaries.store_summaries(daily.silver_frame(lines), path, daily.landing_dates(lines))
+    stored = summaries.read_summaries(spark, path)
+    return summaries.period_metrics(stored, summaries.weeks_up_to_each_day(stored))
+
+
+def gold_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What late files changed in the measures of days that were already finished."""
+    lines, root = _round_lines(spark, tables_dir), work_path(spark, "revisions")
+    revisions.close_days(lines, root)
+    return revisions.rebuild_late_days(lines, root)

@@ -437,3 +437,158 @@ gaps AS (SELECT *, [times[i + 1] - times[i] FOR i IN range(1, len(times))] AS ga
 SELECT service_date, route_id, stop_id, len(gaps) AS n_headways, list_avg(gaps) AS avg_headway_sec,
        list_min(gaps) AS min_headway_sec, list_max(gaps) AS max_headway_sec
 FROM gaps"""
+
+_VEHICLES = f"""WITH landing_lines AS (SELECT * FROM round_lines),
+vehicles AS ({READ_VEHICLE_POSITIONS})"""
+
+POSITION_AT_PREDICTION = _OF_ROUNDS + _RECORDS + f""",
+vehicles AS ({READ_VEHICLE_POSITIONS}),
+updates AS (SELECT DISTINCT trip_id, feed_timestamp FROM records WHERE feed_timestamp IS NOT NULL AND trip_id <> ''),
+numbered AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY trip_id, feed_timestamp
+    ORDER BY vehicle_id NULLS LAST, stop_id NULLS LAST, current_status NULLS LAST, latitude NULLS LAST,
+             longitude NULLS LAST) AS n
+  FROM vehicles WHERE feed_timestamp IS NOT NULL
+)
+SELECT u.trip_id, u.feed_timestamp, v.feed_timestamp AS position_timestamp,
+       u.feed_timestamp - v.feed_timestamp AS age_sec, vehicle_id, latitude, longitude, current_status, stop_id
+FROM updates u ASOF LEFT JOIN (SELECT * FROM numbered WHERE n = 1) v
+  ON u.trip_id = v.trip_id AND u.feed_timestamp >= v.feed_timestamp"""
+
+VEHICLE_RUNS = _VEHICLES + """,
+reports AS (SELECT DISTINCT vehicle_id, feed_timestamp, trip_id FROM vehicles
+            WHERE vehicle_id <> '' AND feed_timestamp IS NOT NULL),
+times AS (SELECT DISTINCT vehicle_id, feed_timestamp FROM reports),
+starts AS (
+  SELECT vehicle_id, t.feed_timestamp AS start FROM times t
+  WHERE NOT EXISTS (SELECT 1 FROM times b WHERE b.vehicle_id = t.vehicle_id AND b.feed_timestamp < t.feed_timestamp
+                                            AND t.feed_timestamp - b.feed_timestamp < 120)
+)
+SELECT r.vehicle_id, make_timestamp(start * 1000000) AS run_start,
+       make_timestamp(max(feed_timestamp) * 1000000) AS run_end, count(DISTINCT feed_timestamp) AS n_reports,
+       count(DISTINCT trip_id) FILTER (WHERE trip_id <> '') AS n_trips
+FROM reports r ASOF JOIN starts s ON r.vehicle_id = s.vehicle_id AND r.feed_timestamp >= s.start
+GROUP BY r.vehicle_id, start"""
+
+# Counts the vehicles at each stop at each second at which one arrives or leaves.
+CROWDED_STOPS = _VEHICLES + """,
+known AS (SELECT * FROM vehicles WHERE vehicle_id <> '' AND feed_timestamp IS NOT NULL),
+times AS (SELECT DISTINCT vehicle_id, feed_timestamp FROM known),
+next_ AS (SELECT *, lead(feed_timestamp) OVER (PARTITION BY vehicle_id ORDER BY feed_timestamp) AS later FROM times),
+stays AS (
+  SELECT DISTINCT k.vehicle_id, stop_id, feed_timestamp AS since,
+         least(coalesce(later, feed_timestamp + 120), feed_timestamp + 120) AS until
+  FROM known k JOIN next_ USING (vehicle_id, feed_timestamp) WHERE current_status = 1 AND stop_id <> ''
+),
+moments AS (SELECT stop_id, since AS moment FROM stays UNION SELECT stop_id, until FROM stays),
+standing AS (
+  SELECT m.stop_id, m.moment, count(DISTINCT vehicle_id) AS n
+  FROM moments m LEFT JOIN stays s ON s.stop_id = m.stop_id AND since <= m.moment AND m.moment < until GROUP BY ALL
+),
+spells AS (
+  SELECT *, lead(moment) OVER w AS until, count(*) FILTER (n < 2) OVER w AS spell
+  FROM standing WINDOW w AS (PARTITION BY stop_id ORDER BY moment)
+)
+SELECT stop_id, make_timestamp(min(moment) * 1000000) AS crowded_from, make_timestamp(max(until) * 1000000) AS crowded_until,
+       max(n) AS max_vehicles
+FROM spells WHERE n >= 2 GROUP BY stop_id, spell"""
+
+
+def _level(name: str, route: str, stop: str) -> str:
+    return f"""
+SELECT service_date, '{name}' AS level, {route} AS route_id, {stop} AS stop_id, avg(delay_sec) AS avg_delay_sec,
+       max(delay_sec) AS max_delay_sec, avg(CASE WHEN delay_sec > 300 THEN 1.0 ELSE 0.0 END) AS pct_late,
+       count(DISTINCT trip_id) AS n_trips, count(*) AS n_predictions
+FROM silver GROUP BY ALL"""
+
+
+DELAY_BY_LEVEL = "WITH " + _SILVER + " UNION ALL ".join([
+    _level("network", "NULL", "NULL"), _level("route", "route_id", "NULL"), _level("stop", "NULL", "stop_id")])
+
+ROLLING_PUNCTUALITY = _OF_ROUNDS + _SILVER + """,
+snapshots AS (SELECT DISTINCT route_id, feed_timestamp AS now FROM silver WHERE feed_timestamp IS NOT NULL)
+SELECT a.route_id, make_timestamp(now * 1000000) AS event_time, avg(delay_sec) AS hour_avg_delay_sec,
+       avg(CASE WHEN delay_sec > 300 THEN 1.0 ELSE 0.0 END) AS hour_pct_late, count(*) AS hour_n_predictions,
+       avg(delay_sec) FILTER (feed_timestamp > now - 300) AS recent_avg_delay_sec,
+       count(*) FILTER (feed_timestamp > now - 300) AS recent_n_predictions
+FROM snapshots a JOIN silver s ON s.route_id = a.route_id AND feed_timestamp <= now AND feed_timestamp > now - 3600
+GROUP BY a.route_id, now"""
+
+ROUTE_DISRUPTIONS = _OF_ROUNDS + _LIVE_ROWS + """,
+windows AS (
+  SELECT route_id, window_epoch AS start, avg(delay_sec) AS mean, sum(delay_sec) AS total, count(*) AS n
+  FROM live GROUP BY ALL HAVING avg(delay_sec) > 300
+),
+numbered AS (SELECT *, start - 300 * row_number() OVER (PARTITION BY route_id ORDER BY start) AS spell FROM windows)
+SELECT route_id, make_timestamp(min(start) * 1000000) AS spell_start, make_timestamp((max(start) + 300) * 1000000) AS spell_end,
+       count(*) AS n_windows, sum(n) AS n_predictions, sum(total) / sum(n) AS avg_delay_sec, max(mean) AS peak_delay_sec
+FROM numbered GROUP BY route_id, spell"""
+
+OBSERVED_PUNCTUALITY = _OF_ROUNDS + _SILVER + _NAMED + f""",
+vehicles AS ({READ_VEHICLE_POSITIONS}),
+calls AS (
+  SELECT n.*, EXISTS (SELECT 1 FROM vehicles v WHERE v.service_date = n.service_date AND v.trip_id = n.trip_id
+                                                 AND v.stop_id = n.stop_id AND current_status = 1) AS seen
+  FROM named n WHERE feed_timestamp = final_time AND final_time < last_snapshot
+)
+SELECT service_date, route_id, count(DISTINCT trip_id) AS n_trips, count(*) AS n_calls, avg(delay_sec) AS avg_delay_sec,
+       avg(CASE WHEN delay_sec > 300 THEN 1.0 ELSE 0.0 END) AS pct_late,
+       avg(CASE WHEN seen THEN 1.0 ELSE 0.0 END) AS pct_seen
+FROM calls GROUP BY 1, 2"""
+
+ROUTE_GRAPH = _OF_ROUNDS + _RECORDS + """,
+trips AS (
+  SELECT service_date, route_id, direction_id, trip_id,
+         [p.stop_id FOR p IN list_sort(list(DISTINCT {'stop_sequence': stop_sequence, 'stop_id': stop_id}))] AS stops
+  FROM records
+  WHERE route_id IS NOT NULL AND stop_sequence IS NOT NULL AND trip_id <> '' AND stop_id <> '' GROUP BY ALL
+),
+patterns AS (SELECT route_id, direction_id, stops, count(*) AS n FROM trips GROUP BY ALL),
+whole AS (
+  SELECT * FROM patterns p
+  WHERE NOT EXISTS (SELECT 1 FROM patterns q
+                    WHERE q.route_id = p.route_id AND q.direction_id IS NOT DISTINCT FROM p.direction_id
+                      AND len(q.stops) > len(p.stops) AND q.stops[len(q.stops) - len(p.stops) + 1:] = p.stops)
+),
+main AS (
+  SELECT * FROM whole
+  QUALIFY row_number() OVER (PARTITION BY route_id, direction_id ORDER BY n DESC, len(stops) DESC, stops) = 1
+),
+steps AS (
+  SELECT route_id, direction_id, n, stops, unnest(list_distinct(
+           [{'a': stops[i], 'b': stops[i + 1]} FOR i IN range(1, len(stops))])) AS step FROM patterns
+),
+edges AS (SELECT route_id, direction_id, step.a AS a, step.b AS b, sum(n) AS n_trips FROM steps GROUP BY ALL),
+leaving AS (
+  SELECT route_id, direction_id, a, sum(n) AS n_leaving
+  FROM (SELECT DISTINCT route_id, direction_id, stops, n, step.a AS a FROM steps) GROUP BY ALL
+)
+SELECT e.route_id, e.direction_id, e.a AS from_stop_id, e.b AS to_stop_id, n_trips, n_trips / n_leaving AS share,
+       list_contains([{'a': m.stops[i], 'b': m.stops[i + 1]} FOR i IN range(1, len(m.stops))], {'a': e.a, 'b': e.b})
+         AS in_main_pattern
+FROM edges e
+JOIN leaving l ON l.route_id = e.route_id AND l.direction_id IS NOT DISTINCT FROM e.direction_id AND l.a = e.a
+JOIN main m ON m.route_id = e.route_id AND m.direction_id IS NOT DISTINCT FROM e.direction_id"""
+
+
+def _gold_of(lines: str) -> str:
+    return f"(WITH landing_lines AS ({lines}), " + ROUTE_DAILY_METRICS_EXACT.removeprefix("WITH ") + ")"
+
+
+GOLD_CHANGES = r"""
+WITH feed AS (SELECT landing_date, landed_at FROM round_lines
+              WHERE regexp_full_match(file_name, '(trip_updates|vehicle_positions)_[0-9]+\.json')),
+finished AS (
+  SELECT d.landing_date, min(f.landed_at) AS at_end
+  FROM (SELECT DISTINCT landing_date FROM round_lines) d JOIN feed f ON f.landing_date > d.landing_date GROUP BY 1
+),
+before AS """ + _gold_of("SELECT l.* FROM round_lines l JOIN finished USING (landing_date) WHERE landed_at <= at_end") + """,
+after_ AS """ + _gold_of("SELECT l.* FROM round_lines l JOIN finished USING (landing_date)") + """
+SELECT coalesce(b.service_date, a.service_date) AS service_date, coalesce(b.route_id, a.route_id) AS route_id,
+       CASE WHEN b.route_id IS NULL THEN 'added' WHEN a.route_id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       b.avg_delay_sec AS old_avg_delay_sec, a.avg_delay_sec AS new_avg_delay_sec,
+       b.p90_delay_sec AS old_p90_delay_sec, a.p90_delay_sec AS new_p90_delay_sec,
+       b.n_predictions AS old_n_predictions, a.n_predictions AS new_n_predictions
+FROM before b FULL JOIN after_ a ON b.service_date = a.service_date AND b.route_id = a.route_id
+WHERE b IS DISTINCT FROM a"""

@@ -63,6 +63,15 @@ SILVER = StructType([
 # Silver as stored in a date partition (the date is the folder).
 SILVER_DATA = StructType([f for f in SILVER.fields if f.name != "service_date"])
 
+# The last prediction of each trip at a stop that it has served.
+STOP_CALLS = StructType([
+    StructField("trip_id", StringType()),
+    StructField("stop_id", StringType()),
+    StructField("route_id", StringType()),
+    StructField("delay_sec", IntegerType()),
+    StructField("service_date", DateType()),
+])
+
 GOLD = StructType([
     StructField("route_id", StringType()),
     StructField("avg_delay_sec", DoubleType()),
@@ -74,6 +83,26 @@ GOLD = StructType([
     StructField("service_date", DateType()),
 ])
 
+# Gold with the run that built it, and the runs of each day.
+GOLD_RUNS = StructType([StructField("run", IntegerType()), *GOLD.fields])
+RUNS = StructType([
+    StructField("service_date", DateType()),
+    StructField("run", IntegerType()),
+    StructField("landed_until", TimestampType()),
+])
+
+# Totals and mergeable sketches of one route's silver rows of a date.
+SUMMARIES = StructType([
+    StructField("route_id", StringType()),
+    StructField("total_delay_sec", LongType()),
+    StructField("max_delay_sec", IntegerType()),
+    StructField("n_late", LongType()),
+    StructField("n_predictions", LongType()),
+    StructField("delays", BinaryType()),
+    StructField("trips", BinaryType()),
+    StructField("service_date", DateType()),
+])
+
 HOT = StructType([
     StructField("window_start", TimestampType()),
     StructField("window_end", TimestampType()),

@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway import schemas
 from headway.functions.json_lines import records
-from headway.functions.names import TRIP_FILE_PATTERN
+from headway.functions.names import feed_type_of
 from headway.operators.metrics import live_rows, windowed_avg_delay
 from headway.session import shared_root
 from headway.sources.days import read_days
@@ -38,16 +38,24 @@ HOT_COLUMNS = [f.name for f in schemas.HOT.fields]
 STATE_PARTITIONS = 4
 
 
-def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = 1
-                            ) -> DataFrame:
-    """Typed trip-update records of files as they land under ``<root>/<date>/``."""
-    reader = spark.readStream.option("maxFileAge", ANY_AGE)
+def read_feed_stream(spark: SparkSession, landing_root: str, feed_type: str, max_files_per_trigger: int | None = None
+                     ) -> DataFrame:
+    """Typed records of one feed's files as they land under ``<root>/<date>/``, with ``landed_at``."""
+    # Lines end as in the batch reader; a carriage return before the end is white space to JSON.
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.text(f"{landing_root.rstrip('/')}/*/trip_updates_*.json")
-    lines = raw.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"))
-    lines = lines.where(F.col("file_name").rlike(TRIP_FILE_PATTERN))
-    return records(lines, [], schemas.TRIP_UPDATE_FIELDS)
+    raw = reader.text(f"{landing_root.rstrip('/')}/*/{feed_type}_*.json")
+    lines = raw.select(F.col("value").alias("line"), F.col("_metadata.file_name").alias("file_name"),
+                       F.col("_metadata.file_modification_time").alias("landed_at"))
+    lines = lines.where(feed_type_of("file_name") == feed_type)
+    return records(lines, ["landed_at"], schemas.FEED_FIELDS[feed_type])
+
+
+def read_trip_update_stream(spark: SparkSession, landing_root: str, max_files_per_trigger: int | None = 1
+                            ) -> DataFrame:
+    """Typed trip-update records of files as they land."""
+    return read_feed_stream(spark, landing_root, "trip_updates", max_files_per_trigger)
 
 
 def add_windows(rows: DataFrame, hot_path: str) -> None:
@@ -110,7 +118,7 @@ STREAM_CONF = {
 }
 
 
-def _start_with(spark: SparkSession, conf: dict, start):
+def start_with(spark: SparkSession, conf: dict, start):
     """Run ``start()`` with ``conf`` set, then restore the session's own values."""
     before = {k: spark.conf.get(k, None) for k in conf}
     for k, v in conf.items():
@@ -138,7 +146,7 @@ def start_live_route_delay(spark: SparkSession, landing_root: str, hot_path: str
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     else:
         writer = writer.trigger(availableNow=True)
-    return _start_with(spark, STREAM_CONF, writer.start)
+    return start_with(spark, STREAM_CONF, writer.start)
 
 
 def run_available(query: StreamingQuery) -> LiveRun:

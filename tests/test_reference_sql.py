@@ -36,6 +36,15 @@ CASES = [
     ("trip_delay_progression", jobs.trip_delay_progression, sql.TRIP_DELAY_PROGRESSION),
     ("vehicle_coverage", jobs.vehicle_coverage, sql.VEHICLE_COVERAGE),
     ("vehicle_headways", jobs.vehicle_headways, sql.VEHICLE_HEADWAYS),
+    ("position_at_prediction", jobs.position_at_prediction, sql.POSITION_AT_PREDICTION),
+    ("vehicle_runs", jobs.vehicle_runs, sql.VEHICLE_RUNS),
+    ("crowded_stops", jobs.crowded_stops, sql.CROWDED_STOPS),
+    ("delay_by_level", jobs.delay_by_level, sql.DELAY_BY_LEVEL),
+    ("rolling_punctuality", jobs.rolling_punctuality, sql.ROLLING_PUNCTUALITY),
+    ("route_disruptions", jobs.route_disruptions, sql.ROUTE_DISRUPTIONS),
+    ("observed_punctuality", jobs.observed_punctuality, sql.OBSERVED_PUNCTUALITY),
+    ("gold_changes", jobs.gold_changes, sql.GOLD_CHANGES),
+    ("route_graph", jobs.route_graph, sql.ROUTE_GRAPH),
 ]
 
 
