@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from headway.llm import byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, nearest, quality, secret_scan, suffix_dedup, toxicity
+from headway.llm import (byte_bpe, exact_dedup, line_dedup, mixing, near_dedup, nearest, packing, quality, secret_scan,
+                         suffix_dedup, toxicity, whitening)
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
+WORD_TOKENIZER = "word_bpe_49k.json"
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -68,3 +70,14 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents with equal texts, white space aside."""
     return exact_dedup.copy_groups(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Training sequences of up to 4096 tokens from all documents, each with the corpus's mix of sources."""
+    tokenizer = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], WORD_TOKENIZER)
+    return packing.packing_report(_table(spark, tables_dir, "documents"), tokenizer)
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every vector."""
+    return whitening.whiten(_table(spark, tables_dir, "embeddings"))
