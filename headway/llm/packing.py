@@ -9,8 +9,10 @@ ones, while its credit lasts. What is left of it counts in the next sequence.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +30,46 @@ PARTITION_SEQUENCES = 512
 PACKET = 1024  # a longer document is sent in parts, so that it doesn't fill sequences alone
 
 
+class WordTokenizer:
+    """A tokenizer of lower-case words, whose tokens never reach over white space, that remembers words.
+
+    Most words of a text are frequent ones, so this saves most of the work. Once ``remembered`` words are known,
+    they become the older half of the memory, of which only words that come again are kept.
+    """
+
+    def __init__(self, path: str, remembered: int = 300_000, longest: int = 40):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run side by side already
+        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
+        self.model, self.remembered, self.longest = self.tokenizer.model, remembered, longest
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The tokens of each text as unsigned 32-bit integers."""
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = [word for word in set().union(*split) if word not in self.known]
+        self.known.update((word, self.older[word]) for word in new if word in self.older)
+        new = [word for word in new if word not in self.known]
+        # To these tokenizers, ASCII letters are one lower-case word each, which needs no rules but the model's.
+        plain = [word for word in new if word.isascii() and word.isalpha()]
+        others = [word for word in new if not (word.isascii() and word.isalpha())]
+        for word in plain:
+            self.known[word] = array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
+        for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
+            self.known[word] = array("I", e.ids).tobytes()
+        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > self.longest:
+                del self.known[word]
+        if len(self.known) > self.remembered:
+            self.known, self.older = {}, self.known
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(path: str) -> WordTokenizer:
+    """One tokenizer for all tasks of a Python worker."""
+    return WordTokenizer(path)
+
+
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
     """``doc_id, source, n_tokens, ids`` of each document: its tokens and ``end_id``, as unsigned 32-bit integers.
 
@@ -38,20 +80,16 @@ def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame
     schema = T.StructType([docs.schema["doc_id"], T.StructField("source", T.StringType()),
                            *[T.StructField(c, T.LongType()) for c in ("n_tokens", "task", "before")],
                            T.StructField("ids", T.BinaryType())])
-    loaded, so_far = [], Counter()
+    so_far, end = Counter(), np.array([end_id], "<u4").tobytes()
 
     def work(rows: dict[str, list]) -> dict:
-        if not loaded:
-            os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run side by side already
-            loaded.append(Tokenizer.from_file(tokenizer_path))
-        found = loaded[0].encode_batch_fast([t or "" for t in rows["text"]], add_special_tokens=False)
-        ids = [np.array([*e.ids, end_id], "<u4") for e in found]
+        ids = [i + end for i in word_tokenizer(tokenizer_path).encode([t or "" for t in rows["text"]])]
         before = []
         for source, i in zip(rows["source"], ids):
             before.append(so_far[source])
-            so_far[source] += len(i)
-        return {**rows, "n_tokens": list(map(len, ids)), "task": [TaskContext.get().partitionId()] * len(ids),
-                "before": before, "ids": [i.tobytes() for i in ids]}
+            so_far[source] += len(i) // 4
+        return {**rows, "n_tokens": [len(i) // 4 for i in ids], "task": [TaskContext.get().partitionId()] * len(ids),
+                "before": before, "ids": ids}
 
     return map_slices(docs.select("doc_id", F.col("source").cast("string").alias("source"), "text"), work, schema, 200)
 
@@ -163,8 +201,7 @@ def pack(docs: DataFrame, tokenizer_path: str, end_id: int = 2) -> DataFrame:
                     pa.array(found["sequence"] + int(part) * 2 * PARTITION_SEQUENCES), pa.array(found["offset"])],
                     names=schema.names)
 
-    tasks = min(partitions, max(spark.sparkContext.defaultParallelism, partitions // 4))
-    return (slices.repartition(tasks, "part").sortWithinPartitions("part", "source", "start")
+    return (slices.repartition(partitions, "part").sortWithinPartitions("part", "source", "start")
             .mapInArrow(sequences, schema))
 
 

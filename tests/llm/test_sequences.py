@@ -72,6 +72,16 @@ def tokenizer_path():
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def test_remembered_words_have_the_tokens_of_the_whole_text(tokenizer_path):
+    codec = packing.WordTokenizer(tokenizer_path, remembered=5, longest=4)
+    rng = random.Random(1)
+    parts = ["a", "the", " ", "  ", "\n", "'s", "\u0301", "12", "!", "\x1c", "\x85", "\u3000", "\t", "\r", "ΣΑΣ", "中", "😀", "É", "e", "The", "WELL"]
+    for _ in range(300):
+        texts = ["".join(rng.choices(parts, k=rng.randint(0, 30))) for _ in range(4)]
+        whole = [codec.tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
+        assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)] == whole
+
+
 def test_packed_sequences_hold_every_token_once(spark, tokenizer_path, monkeypatch):
     from tokenizers import Tokenizer
     monkeypatch.setattr(packing, "PARTITION_SEQUENCES", 4)
