@@ -16,7 +16,7 @@ GRAM = 16
 BEFORE = WINDOW - GRAM
 _TABLE = np.random.default_rng(5).integers(0, 2 ** 64, 256, dtype=np.uint64)
 _BASE = np.uint64(0x9E3779B97F4A7C15)
-_TOP = np.uint64(pow(int(_BASE), WINDOW - 1, 2 ** 64))
+_OTHER_BASE = np.uint64(0xC2B2AE3D27D4EB4F)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -33,17 +33,32 @@ def _sliding(x: np.ndarray, width: int, smaller) -> np.ndarray:
     return smaller(x[:len(x) - (width - have)], x[width - have:]) if have < width else x
 
 
-def anchors(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and position in it of the anchors of texts that follow each other in ``data`` up to ``ends``."""
+def _places(data: np.ndarray) -> np.ndarray:
+    """Places in ``data`` whose gram is the least one of some whole window."""
     if len(data) < WINDOW:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
+        return np.empty(0, np.int64)
     grams, have = _TABLE[data], 1
     while have < GRAM:
         grams = _mixed(grams[:-have] * _BASE + grams[have:])
         have *= 2
     least = _sliding(grams, BEFORE + 1, np.minimum)
     edge = np.zeros(BEFORE, np.uint64)
-    at = np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), BEFORE + 1, np.maximum) == grams)
+    return np.flatnonzero(_sliding(np.concatenate([edge, least, edge]), BEFORE + 1, np.maximum) == grams)
+
+
+def anchors(data: np.ndarray, ends: np.ndarray, block: int = 1 << 20) -> tuple[np.ndarray, np.ndarray]:
+    """Text number and position in it of the anchors of texts that follow each other in ``data`` up to ``ends``.
+
+    ``data`` is gone through in blocks, each with what the windows over its ends need, so memory doesn't grow with it.
+    """
+    found = []
+    for start in range(0, len(data), block):
+        first = max(0, start - BEFORE)
+        at = _places(data[first:start + block + BEFORE + GRAM]) + first
+        found.append(at[(at >= start) & (at < start + block)])
+    at = np.concatenate(found) if found else np.empty(0, np.int64)
+    if not len(at):
+        return at, at
     text = np.searchsorted(ends, at, side="right")
     starts = np.concatenate([[0], ends[:-1]])
     fits = (at + GRAM <= ends[text]) & (ends[text] - starts[text] >= WINDOW)
@@ -80,15 +95,21 @@ def contexts(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, at: np.ndar
     return around, np.minimum(at - starts, BEFORE).astype(np.uint8), np.minimum(ends - at, WINDOW).astype(np.uint8)
 
 
-def window_hashes(around: np.ndarray, before: np.ndarray, after: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """For each ``a``, the anchors with a whole window that starts ``a`` bytes before them, and those windows' hashes."""
+def window_hashes(around: np.ndarray, before: np.ndarray, after: np.ndarray, other: bool = False
+                  ) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """For each ``a``, the anchors with a whole window that starts ``a`` bytes before them, and those windows' hashes.
+
+    ``other`` gives hashes that are independent of the first ones.
+    """
+    base = _OTHER_BASE if other else _BASE
+    top = np.uint64(pow(int(base), WINDOW - 1, 2 ** 64))
     value = np.zeros(len(around), np.uint64)
     for k in range(WINDOW - 1, -1, -1):
-        value = value * _BASE + _TABLE[around[:, BEFORE + k]]
+        value = value * base + _TABLE[around[:, BEFORE + k]]
     for a in range(BEFORE + 1):
         if a:
             first = BEFORE - a
-            value = (value - _TABLE[around[:, first + WINDOW]] * _TOP) * _BASE + _TABLE[around[:, first]]
+            value = (value - _TABLE[around[:, first + WINDOW]] * top) * base + _TABLE[around[:, first]]
         rows = np.flatnonzero((before >= a) & (after >= WINDOW - a))
         if len(rows):
             yield a, rows, value[rows]
@@ -103,8 +124,11 @@ def repeated_windows(around: np.ndarray, before: np.ndarray, after: np.ndarray,
         by_value = np.argsort(value, kind="stable")
         rows, value = rows[by_value], value[by_value]
         new = np.concatenate([[True], np.diff(value) != 0])
-        smallest = doc[rows[np.flatnonzero(new)]][np.cumsum(new) - 1]
-        masks[rows[doc[rows] > smallest]] |= 1 << a
+        firsts = rows[np.flatnonzero(new)][np.cumsum(new) - 1]
+        later = doc[rows] > doc[firsts]
+        rows, firsts, window = rows[later], firsts[later], slice(BEFORE - a, BEFORE - a + WINDOW)
+        # Equal hashes are only a hint.
+        masks[rows[(around[rows, window] == around[firsts, window]).all(1)]] |= 1 << a
     out = np.empty_like(masks)
     out[order] = masks
     return out

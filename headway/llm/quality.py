@@ -2,8 +2,8 @@
 
 One classifier sees the content (how words are written and repeat), the other
 what a crawler notes about a page (source, language, size, lines, how well it
-compresses). In each round, either gives its most confident guesses about
-unlabelled documents to the other as training rows. The calibrated scores of
+compresses). In each round, either scores all unlabelled documents and gives its
+most confident guesses to the other as training rows. The calibrated scores of
 both are then combined.
 """
 
@@ -12,15 +12,17 @@ from __future__ import annotations
 import math
 import re
 import zlib
+from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway.llm.arrow import map_slices
 from headway.llm.labels import labelled_sample
+from headway.llm.storage import written
 
 SYMBOLS = re.compile(r"[^\w\s]{2,}(?=\s|$)")
 MARKUP = re.compile(r"[|<>{}\[\]$%&*#=~^\\]")
@@ -109,30 +111,24 @@ def _calibrate(logits: np.ndarray, y: np.ndarray, steps: int = 25) -> np.ndarray
     return w
 
 
-def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, rounds: int = 4,
-             share: float = 0.05, confident: float = 0.95) -> QualityModel | None:
-    """Fit both views. ``labels`` is 1 (good), 0 (poor) or NaN (unlabelled).
+def co_train(content: np.ndarray, metadata: np.ndarray, labels: np.ndarray, most_confident: Callable,
+             rounds: int = 4, passed: int = 1000) -> QualityModel | None:
+    """Fit both views on labelled rows (1: good, 0: poor) and what each learns from the other's best guesses.
 
+    ``most_confident(models, n)`` returns for each view the content, metadata and guessed labels of the ``n`` documents
+    of a kind that the other view's model is surest about. Every round replaces the guesses by newer and more ones.
     Every fifth labelled row only calibrates. Returns None if the rest has no row of one kind.
     """
-    known = np.flatnonzero(~np.isnan(labels))
-    calibrating, fitting = known[::5], np.setdiff1d(known, known[::5])
-    if len(np.unique(labels[fitting])) < 2:
+    calibrating = np.arange(len(labels)) % 5 == 0
+    own = [content[~calibrating], metadata[~calibrating], labels[~calibrating]]
+    if len(np.unique(own[2])) < 2:
         return None
-    views, given = [content, metadata], [labels.copy(), labels.copy()]
-    for g in given:
-        g[calibrating] = np.nan
-    for turn in range(rounds + 1):
-        models = [Linear.fit(v[~np.isnan(g)], g[~np.isnan(g)]) for v, g in zip(views, given)]
-        if turn == rounds:
-            break
-        for k in (0, 1):
-            open_ = np.setdiff1d(np.flatnonzero(np.isnan(given[1 - k])), calibrating)
-            p = 1 / (1 + np.exp(-np.clip(models[k].logit(views[k][open_]), -30, 30)))
-            for label, sure in ((1.0, p), (0.0, 1 - p)):
-                best = np.argsort(-sure, kind="stable")[:int(share * len(open_)) + 1]
-                given[1 - k][open_[best[sure[best] >= confident]]] = label
-    logits = np.column_stack([np.clip(m.logit(v[calibrating]), -12, 12) for m, v in zip(models, views)])
+    models = [Linear.fit(view, own[2]) for view in own[:2]]
+    for turn in range(1, rounds + 1):
+        guessed = most_confident(models, turn * passed)
+        models = [Linear.fit(np.concatenate([own[k], guessed[k][k]]), np.concatenate([own[2], guessed[k][2]]))
+                  for k in (0, 1)]
+    logits = np.column_stack([np.clip(m.logit(v[calibrating]), -12, 12) for m, v in zip(models, (content, metadata))])
     return QualityModel(*models, _calibrate(logits, labels[calibrating]))
 
 
@@ -143,55 +139,92 @@ def _views(rows: dict[str, list]) -> tuple[list[list[float]], list[list[float]]]
             [metadata_view(*r) for r in zip(texts, rows.get("source", empty), rows.get("lang", empty))])
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, most_labelled: int = 20_000, most_unlabelled: int = 20_000,
-                  seed: int = 5) -> QualityModel | None:
-    """Fit on at most ``most_labelled`` labelled and ``most_unlabelled`` other documents, chosen by a hash of their ids."""
-    labelled = labelled_sample(docs, labels, "quality", most_labelled, seed)
-    others = (docs.select("doc_id").where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti")
-              .distinct().orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(most_unlabelled))
-    unlabelled = (docs.select(*[c for c in labelled.columns if c != "label"]).join(F.broadcast(others), "doc_id")
-                  .withColumn("label", F.lit(None).cast("double")))
+def view_table(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and both views of every document, stored: they are read in each round."""
     numbers = T.ArrayType(T.DoubleType())
-    schema = T.StructType([T.StructField("doc_id", docs.schema["doc_id"].dataType), T.StructField("label", T.DoubleType()),
-                           T.StructField("content", numbers), T.StructField("metadata", numbers)])
+    schema = T.StructType([docs.schema["doc_id"], T.StructField("content", numbers), T.StructField("metadata", numbers)])
 
     def work(rows: dict[str, list]) -> dict:
-        content, metadata = _views(rows)
-        return {**rows, "content": content, "metadata": metadata}
+        return {"doc_id": rows["doc_id"], **dict(zip(("content", "metadata"), _views(rows)))}
 
-    rows = map_slices(labelled.unionByName(unlabelled), work, schema).toPandas().sort_values(["doc_id", "label"])
+    columns = [c for c in ("doc_id", "text", "source", "lang") if c in docs.columns]
+    return written(map_slices(docs.select(*columns), work, schema), "quality-views")
+
+
+def confident_guesses(unlabelled: DataFrame, models: list[Linear], n: int, least: float = 0.95) -> list[tuple]:
+    """For each view, the ``n`` good and ``n`` poor documents that the other view's model is surest about.
+
+    All ``unlabelled`` documents are scored, and those that reach ``least`` compete. Equally sure ones (to a
+    hundredth) are taken by a hash of their ids.
+    """
+    schema = T.StructType([*unlabelled.schema.fields, T.StructField("view", T.IntegerType()),
+                           T.StructField("guess", T.DoubleType()), T.StructField("sure", T.DoubleType())])
+
+    def guess(rows: dict[str, list]) -> dict:
+        out: dict[str, list] = {name: [] for name in schema.names}
+        for k, name in enumerate(("content", "metadata")):
+            p = 1 / (1 + np.exp(-np.clip(models[k].logit(np.array(rows[name])), -30, 30)))
+            sure = np.maximum(p, 1 - p)
+            for i in np.flatnonzero(sure >= least).tolist():
+                found = (rows["doc_id"][i], rows["content"][i], rows["metadata"][i], 1 - k, float(p[i] > 0.5), round(sure[i], 2))
+                for column, value in zip(out.values(), found):
+                    column.append(value)
+        return out
+
+    kind = Window.partitionBy("view", "guess").orderBy(F.col("sure").desc(), F.xxhash64("doc_id"), "doc_id")
+    best = map_slices(unlabelled, guess, schema).withColumn("place", F.row_number().over(kind)).where(F.col("place") <= n)
+    rows = best.orderBy("view", "guess", "place").collect()
+
+    def matrix(found: list, name: str, model: Linear) -> np.ndarray:
+        return np.array([r[name] for r in found], float).reshape(len(found), len(model.mean) // 2)
+
+    given = [[r for r in rows if r.view == k] for k in (0, 1)]
+    return [(matrix(g, "content", models[0]), matrix(g, "metadata", models[1]), np.array([r.guess for r in g]))
+            for g in given]
+
+
+def train_quality(views: DataFrame, labels: DataFrame, most_labelled: int = 20_000, seed: int = 5) -> QualityModel | None:
+    """Fit on at most ``most_labelled`` labelled documents, chosen by a hash of their ids, and all others.
+
+    ``views`` is the documents' ``view_table``.
+    """
+    rows = labelled_sample(views, labels, "quality", most_labelled, seed, ("content", "metadata")).toPandas().sort_values(["doc_id", "label"])
     if rows.empty:
         return None
-    return co_train(np.array(rows["content"].tolist()), np.array(rows["metadata"].tolist()),
-                    rows["label"].to_numpy(float))
+    unlabelled = written(views.where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti"),
+                         "unlabelled-views")
+    return co_train(*(np.array(rows[c].tolist(), float) for c in ("content", "metadata", "label")),
+                    lambda models, n: confident_guesses(unlabelled, models, n))
+
 
+def _scored(rows: dict[str, list], model: QualityModel | None, views: Callable) -> np.ndarray:
+    """Columns: combined, content and metadata score. Without a model, every score is 1."""
+    return np.ones((len(rows["doc_id"]), 3)) if model is None else model.scores(*map(np.array, views(rows)))
 
-def with_quality(docs: DataFrame, model: QualityModel | None, prefix: str = "quality_") -> DataFrame:
-    """``docs`` with ``quality_score``, ``quality_content`` and ``quality_metadata``, each from 0 to 1.
 
-    A null text counts as empty. Without a model, as when no poor documents are labelled, every score is 1.
+def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The scores of every document, from 0 to 1, and whether it is good enough to keep (``least`` or more).
+
+    A null text counts as empty. When no poor or no good documents are labelled, every score is 1.
     """
-    names = [prefix + n for n in ("score", "content", "metadata")]
-    docs = docs.drop(*names)
-    schema = T.StructType([*docs.schema.fields, *[T.StructField(n, T.DoubleType()) for n in names]])
+    views = view_table(docs)
+    model = train_quality(views, labels)
+    names = ("quality_score", "quality_content", "quality_metadata")
+    schema = T.StructType([docs.schema["doc_id"], *[T.StructField(n, T.DoubleType()) for n in names]])
 
     def work(rows: dict[str, list]) -> dict:
-        if model is None:
-            scores = np.ones((len(rows["text"]), 3))
-        else:
-            scores = model.scores(*map(np.array, _views(rows)))
-        return {**rows, **dict(zip(names, scores.T))}
+        return {"doc_id": rows["doc_id"],
+                **dict(zip(names, _scored(rows, model, lambda r: (r["content"], r["metadata"])).T))}
 
-    return map_slices(docs, work, schema)
+    return map_slices(views, work, schema).withColumn("kept", F.col("quality_score") >= least)
 
 
-def quality_scores(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The scores of every document, and whether it is good enough to keep (``least`` or more)."""
-    scored = with_quality(docs.select("doc_id", "text", "lang", "source"), train_quality(docs, labels))
-    return scored.select("doc_id", "quality_score", "quality_content", "quality_metadata",
-                         (F.col("quality_score") >= least).alias("kept"))
+def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
+    """The documents that score ``least`` or more, with their own columns, whatever these are called."""
+    model = train_quality(view_table(docs), labels)
 
+    def work(rows: dict[str, list]) -> dict:
+        good = np.flatnonzero(_scored(rows, model, _views)[:, 0] >= least).tolist()
+        return {name: [values[i] for i in good] for name, values in rows.items()}
 
-def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
-    """The documents that score ``least`` or more, with their own columns."""
-    return with_quality(docs, train_quality(docs, labels)).where(F.col("quality_score") >= least).select(*docs.columns)
+    return map_slices(docs, work, docs.schema)

@@ -23,7 +23,7 @@ from headway.llm.arrow import map_slices, whole_runs
 from headway.llm.storage import written
 
 BUCKET_BYTES = 16_000_000
-SAMPLED_TEXTS = 2000
+SAMPLED_TEXTS = 2000  # at least, and four for each bucket
 FREQUENT = 50_000  # documents with the same start, from which on it is kept out of the buckets
 SAMPLED_HITS = 20  # how many of them the sample for that is expected to hold
 SALTS = 32
@@ -38,11 +38,13 @@ def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
 def _splitters(texts: DataFrame) -> np.ndarray:
     """Leading bytes that part the anchors' suffixes into buckets of similar size.
 
-    Taken from the anchors of a fixed number of documents; only the number of buckets grows with the corpus.
+    Taken from the anchors of documents whose number grows with that of the buckets. They are sorted in Spark;
+    only one of them per bucket comes here.
     """
     buckets = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BUCKET_BYTES + 2
     buckets = max(buckets, 2 * texts.sparkSession.sparkContext.defaultParallelism)
-    chosen = texts.select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLED_TEXTS)
+    wanted = max(SAMPLED_TEXTS, 4 * buckets)
+    step = max(1, texts.count() // wanted)
 
     def lead(rows: dict[str, list]) -> dict:
         data, ends = _joined(rows["text"])
@@ -53,11 +55,12 @@ def _splitters(texts: DataFrame) -> np.ndarray:
         return {"lead": (found >> np.uint64(1)).astype(np.int64)}
 
     schema = T.StructType([T.StructField("lead", T.LongType())])
-    sample = map_slices(texts.join(F.broadcast(chosen), "doc_id"), lead, schema)
-    found = np.sort(np.array([r.lead for r in sample.collect()], np.int64).astype(np.uint64) << np.uint64(1))
-    if not len(found):
-        return np.empty(0, np.uint64)
-    return found[(np.arange(1, buckets) * len(found)) // buckets]
+    chosen = texts.where(F.pmod(F.xxhash64("doc_id"), F.lit(step)) == 0)
+    sample = written(map_slices(chosen, lead, schema), "suffix-sample")
+    every = max(1, sample.count() // buckets)
+    edges = sample.orderBy("lead").withColumn("place", F.monotonically_increasing_id()).where(
+        F.pmod("place", F.lit(every)) == every // 2)
+    return np.sort(np.array([r.lead for r in edges.collect()], np.int64).astype(np.uint64) << np.uint64(1))
 
 
 def _buckets(splitters: np.ndarray, lead: np.ndarray, rest: np.ndarray) -> np.ndarray:
@@ -87,28 +90,32 @@ def _frequent_repeats(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
     def windows(rows: dict[str, list]) -> dict:
         data, ends = _joined(rows["text"])
         text, at = A.anchors(data, ends)
-        none = {"doc_id": [], "at": [], "window": []}
+        none = {"doc_id": [], "at": [], "window": [], "check": []}
         if not len(text):
             return none
         starts = np.concatenate([[0], ends[:-1]])
         hot = np.isin(A.start_keys(*A.leading_bytes(data, starts[text] + at)), frequent)
         text, at = text[hot], at[hot]
-        found = [(text[k], at[k] - a, value.view(np.int64)) for a, k, value in A.window_hashes(
-            *A.contexts(data, starts[text], ends[text], at + starts[text]))] if len(text) else []
+        if not len(text):
+            return none
+        around = A.contexts(data, starts[text], ends[text], at + starts[text])
+        # Two independent hashes stand for the bytes of a window.
+        found = [(text[k], at[k] - a, value.view(np.int64), check.view(np.int64)) for (a, k, value), (_, _, check)
+                 in zip(A.window_hashes(*around), A.window_hashes(*around, other=True))]
         if not found:
             return none
-        text, at, window = map(np.concatenate, zip(*found))
+        text, at, window, check = map(np.concatenate, zip(*found))
         once = np.unique(np.stack([text, at]), axis=1, return_index=True)[1]
         return {"doc_id": np.array(rows["doc_id"], np.int64)[text[once]], "at": at[once].astype(np.int32),
-                "window": window[once]}
+                "window": window[once], "check": check[once]}
 
     schema = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("at", T.IntegerType()),
-                           T.StructField("window", T.LongType())])
+                           T.StructField("window", T.LongType()), T.StructField("check", T.LongType())])
     found = written(map_slices(texts, windows, schema, 200), "frequent-windows")
-    firsts = (found.groupBy("window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
-              .where("first_id < last_id").select("window", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
+    firsts = (found.groupBy("window", "check").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
+              .where("first_id < last_id").select("window", "check", "first_id", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")))
     return (found.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-            .repartition("window", "salt").join(firsts, ["window", "salt"]).where("doc_id > first_id")
+            .repartition("window", "check", "salt").join(firsts, ["window", "check", "salt"]).where("doc_id > first_id")
             .select("doc_id", "at", F.lit(1).cast("long").alias("mask")))
 
 
