@@ -12,6 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, or a longer one if ``df`` has a column of that name (Spark doesn't tell upper and lower case apart)."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def _slices(batch: pa.RecordBatch, most_rows: int, most_bytes: int) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts of at most ``most_rows`` rows and ``most_bytes`` of text (or a single longer row)."""
     sizes = np.zeros(batch.num_rows, np.int64)

@@ -18,11 +18,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.arrow import map_slices
+from headway.llm.arrow import free_name, map_slices
 from headway.llm.storage import written
 
 LEAST_LINES = 2
 DIVISOR = 2
+LONG_LINE = 50
 WORD = re.compile(r"\w")
 
 
@@ -55,14 +56,18 @@ def pieces(lines: list[str]) -> list[tuple[int, int, int]]:
 
 
 def joined_passages(lines: list[str], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The passages that overlapping pieces make up, without those that have no words."""
+    """The passages that overlapping pieces make up.
+
+    A heading between blank lines is none: it takes two lines with words, or one of ``LONG_LINE`` words or more.
+    """
     out: list[tuple[int, int]] = []
     for a, b in sorted(found):
         if out and a < out[-1][1]:
             out[-1] = (out[-1][0], max(b, out[-1][1]))
         else:
             out.append((a, b))
-    return [(a, b) for a, b in out if any(map(WORD.search, lines[a:b]))]
+    return [(a, b) for a, b in out if sum(map(bool, map(WORD.search, lines[a:b]))) > 1
+            or any(len(line.split()) >= LONG_LINE for line in lines[a:b])]
 
 
 def _column(name: str, kind: T.DataType) -> T.StructField:
@@ -114,13 +119,14 @@ def drop_repeated_lines(docs: DataFrame, count_col: str | None = None) -> DataFr
     Every row stays, one whose whole text repeats others with an empty text. Rows with a null id or text stay
     as they are. ``n_chars``, if there is one, counts the new text. ``count_col`` adds the number of lines removed.
     """
-    removals = repeated_pieces(docs).withColumnRenamed("doc_id", "removal_id")
-    joined = docs.join(removals, docs["doc_id"] == removals["removal_id"], "left").drop("removal_id")
+    removal_id, found_col = free_name(docs, "removal_id"), free_name(docs, "removals")
+    removals = repeated_pieces(docs).withColumnsRenamed({"doc_id": removal_id, "removals": found_col})
+    joined = docs.join(removals, docs["doc_id"] == removals[removal_id], "left").drop(removal_id)
     schema = T.StructType([*docs.schema.fields, *([T.StructField(count_col, T.LongType())] if count_col else [])])
 
     def rebuild(rows: dict[str, list]) -> dict:
         removed = []
-        for k, (text, found) in enumerate(zip(rows["text"], rows["removals"])):
+        for k, (text, found) in enumerate(zip(rows["text"], rows.pop(found_col))):
             gone: set[int] = set()
             if found and text:
                 wanted = {(r["start"], r["stop"], r["hash"]) for r in found}

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.arrow import map_slices
+from headway.llm.arrow import free_name, map_slices
 from headway.llm.storage import written
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -166,17 +166,19 @@ def mix(docs: DataFrame, block_words: int = 1024, shards: int = 64, seed: int =
     nothing is taken, and those without words, are left out. Ids are expected to be unique.
     """
     placed, taken = plan_mix(docs, block_words=block_words, shards=shards, seed=seed)
+    mixed_id, ranges_col = free_name(docs, "mixed_id"), free_name(docs, "mixed_ranges")
     ranges = (_pieces(placed.where("size > 0"), block_words).join(taken.hint("merge"), ["source_no", "block"])
               .select(F.col("doc_id").alias("mixed_id"), "turn", F.struct(
                   F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first"),
                   ((F.col("block") + 1) * block_words - F.col("start")).alias("stop")).alias("range"))
-              .groupBy("mixed_id", "turn").agg(F.array_sort(F.collect_list("range")).alias("mixed_ranges")))
-    chosen = docs.join(ranges, docs["doc_id"].eqNullSafe(ranges["mixed_id"])).drop("mixed_id", "turn")
+              .groupBy("mixed_id", "turn").agg(F.array_sort(F.collect_list("range")).alias(ranges_col))
+              .select(F.col("mixed_id").alias(mixed_id), ranges_col))
+    chosen = docs.join(ranges, docs["doc_id"].eqNullSafe(ranges[mixed_id])).drop(mixed_id)
     word = re.compile(WORD)
 
     def cut(rows: dict[str, list]) -> dict:
         texts = []
-        for text, ranges in zip(rows["text"], rows.pop("mixed_ranges")):
+        for text, ranges in zip(rows["text"], rows.pop(ranges_col)):
             starts = [m.start() for m in word.finditer(text)]
             edge = lambda i: starts[i] if i < len(starts) else len(text)
             texts.append("".join(text[edge(r["first"]) if r["first"] else 0:edge(r["stop"])] for r in ranges))

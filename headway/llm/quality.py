@@ -191,6 +191,8 @@ def train_quality(views: DataFrame, labels: DataFrame, most_labelled: int = 20_0
     rows = labelled_sample(views, labels, "quality", most_labelled, seed, ("content", "metadata")).toPandas().sort_values(["doc_id", "label"])
     if rows.empty:
         return None
+    # In an order without pattern, so that the rows which only calibrate are like the others.
+    rows = rows.sample(frac=1, random_state=seed)
     unlabelled = written(views.where("doc_id is not null").join(labels.select("doc_id"), "doc_id", "left_anti"),
                          "unlabelled-views")
     return co_train(*(np.array(rows[c].tolist(), float) for c in ("content", "metadata", "label")),
