@@ -27,6 +27,7 @@ SAMPLED_TEXTS = 2000  # at least, and four for each bucket
 FREQUENT = 50_000  # documents with the same start, from which on it is kept out of the buckets
 SAMPLED_HITS = 20  # how many of them the sample for that is expected to hold
 SALTS = 32
+SLICE = (4000, 8_000_000)  # rows and bytes of text whose suffixes are dealt together; more compress better
 
 
 def _joined(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +124,7 @@ def _packed(values: np.ndarray) -> bytes:
     """Compressed bytes; numbers are stored byte by byte, so that small ones take little room."""
     if values.ndim == 1:
         values = np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T)
-    return zstandard.ZstdCompressor(level=1).compress(values.tobytes())
+    return zstandard.ZstdCompressor(level=3).compress(values.tobytes())
 
 
 def _read(table: pa.Table, name: str, kind: type, width: int = 1) -> np.ndarray:
@@ -185,7 +186,7 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     def by_bucket(df: DataFrame) -> DataFrame:
         return df.repartition(buckets, "bucket").sortWithinPartitions("bucket")
 
-    found = by_bucket(map_slices(texts.where("doc_id is not null"), suffixes, _blobs(["lead", "rest", "doc", "at"]), 2000))
+    found = by_bucket(map_slices(texts.where("doc_id is not null"), suffixes, _blobs(["lead", "rest", "doc", "at"]), *SLICE))
     places = (found.mapInArrow(shared, "doc_id long, at int").join(firsts, "doc_id", "left_semi")
               .groupBy("doc_id").agg(F.collect_set("at").alias("places")))
 
@@ -215,7 +216,7 @@ def repeated_passages(texts: DataFrame, firsts: DataFrame) -> DataFrame:
                 names=["doc_id", "at", "mask"])
 
     around = map_slices(texts.join(places, "doc_id", "left"), surroundings,
-                        _blobs(["around", "before", "after", "doc", "at"]), 2000)
+                        _blobs(["around", "before", "after", "doc", "at"]), *SLICE)
     repeats = by_bucket(around).mapInArrow(compared, "doc_id long, at int, mask long")
     if len(frequent):
         repeats = repeats.unionByName(_frequent_repeats(texts.where("doc_id is not null"), frequent))
