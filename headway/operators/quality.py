@@ -81,15 +81,25 @@ def _bad_lines(kinds: DataFrame) -> DataFrame:
                         ["service_date", "file_name", "line_no", F.col("kind").alias("check_name")])
 
 
-def _line_problems(kinds: DataFrame, required) -> DataFrame:
-    """Every per-line problem in one pass: bad JSON, non-objects and objects missing keys."""
+def _line_findings(kinds: DataFrame, required) -> DataFrame:
+    """What the lines add up to, in one pass: each distinct problem with its number of lines as ``n``, and under
+    'too_few_rows' the number of objects per date."""
     missing = missing_keys("_v", required)
     bad = F.col("kind").isin("invalid_json", "not_object")
-    has_missing = (F.col("kind") == "object") & (F.size(missing) > 0)
-    check = F.when(bad, F.col("kind")).otherwise(F.lit("missing_keys"))
-    return select_where(kinds, bad | has_missing,
-                        ["service_date", check.alias("check_name"), "file_name", "line_no",
-                         F.when(has_missing, missing).alias("missing_keys")])
+    is_object = F.col("kind") == "object"
+    no_keys = F.lit(None).cast("array<string>")
+
+    def finding(check, file_name=F.lit(None).cast("string"), line_no=F.lit(None).cast("int"), keys=no_keys):
+        return F.struct(check.alias("check_name"), file_name.alias("file_name"), line_no.alias("line_no"),
+                        keys.alias("missing_keys"))
+
+    place = F.col("file_name"), F.col("line_no")
+    found = F.array_compact(F.array(
+        F.when(bad, finding(F.col("kind"), *place)),
+        F.when(is_object & (F.size(missing) > 0), finding(F.lit("missing_keys"), *place, missing)),
+        F.when(is_object, finding(F.lit("too_few_rows")))))
+    return (kinds.select("service_date", F.inline(found))
+            .groupBy("service_date", "check_name", "file_name", "line_no", "missing_keys").agg(F.count("*").alias("n")))
 
 
 def _missing(kinds: DataFrame, required) -> DataFrame:
@@ -138,33 +148,32 @@ def validate_landing(dates: DataFrame, files: DataFrame, lines: DataFrame, marke
 
     A date without landing files gets 'day_missing' and nothing else. Otherwise:
     'marker_missing', 'too_few_files', one 'invalid_json', 'not_object' or
-    'missing_keys' row per bad line, and 'too_few_rows'. The per-line problems
-    come from one pass over the lines and the row counts from a second.
+    'missing_keys' row per bad line, and 'too_few_rows'. Each line is parsed once.
     """
     gate = check_day_ready(dates, files, markers)
     present = dates.join(landing_days(files), "service_date", "left_semi")
 
-    kinds = classified_lines(lines)
-    per_line = _line_problems(kinds, required).join(present, "service_date", "left_semi")
-
     per_file = files.groupBy(parse_day("landing_date").alias("service_date")).agg(
         F.count_if(is_trip_file("file_name")).alias("n_files"))
-    n_rows = kinds.groupBy("service_date").agg(F.count_if(F.col("kind") == "object").alias("n_rows"))
-    counts = (present.join(per_file, "service_date", "left").join(n_rows, "service_date", "left")
-              .select("service_date", F.coalesce("n_files", F.lit(0)).alias("n_files"),
-                      F.coalesce("n_rows", F.lit(0)).alias("n_rows")))
-    few_files = counts.where(F.col("n_files") < min_files).select(
-        "service_date", F.lit("too_few_files").alias("check_name"), F.col("n_files").alias("observed"),
-        F.lit(min_files).alias("expected"))
-    few_rows = counts.where(F.col("n_rows") < min_rows).select(
-        "service_date", F.lit("too_few_rows").alias("check_name"), F.col("n_rows").alias("observed"),
-        F.lit(min_rows).alias("expected"))
-
-    parts = [gate, few_files, per_line, few_rows]
-    out = _violations(parts[0])
-    for p in parts[1:]:
-        out = out.unionByName(_violations(p))
-    return out
+    few_files = (present.join(per_file, "service_date", "left")
+                 .select("service_date", F.lit("too_few_files").alias("check_name"),
+                         F.coalesce("n_files", F.lit(0)).alias("observed"), F.lit(min_files).alias("expected"))
+                 .where(F.col("observed") < F.col("expected")))
+
+    findings = _line_findings(classified_lines(lines), required).join(present, "service_date", "left_semi")
+    # A date whose lines hold no object has no count of them yet.
+    none_yet = present.select("service_date", F.lit("too_few_rows").alias("check_name"), F.lit(0).alias("n"))
+    place = ["file_name", "line_no", "missing_keys"]
+    totals = (findings.unionByName(none_yet, allowMissingColumns=True)
+              .groupBy("service_date", "check_name", *place).agg(F.sum("n").alias("n")))
+    counts_rows = F.col("check_name") == "too_few_rows"
+    few_rows_or_bad = totals.where(~counts_rows | (F.col("n") < min_rows)).select(
+        "service_date", "check_name", *place, F.when(counts_rows, F.col("n")).alias("observed"),
+        F.when(counts_rows, F.lit(min_rows)).alias("expected"),
+        # A line that landed twice is reported twice.
+        F.explode(F.array_repeat(F.lit(0), F.when(counts_rows, 1).otherwise(F.col("n")).cast("int"))))
+
+    return (_violations(gate).unionByName(_violations(few_files)).unionByName(_violations(few_rows_or_bad)))
 
 
 def null_profile(published: DataFrame, dates: DataFrame, columns=NOT_NULL_COLUMNS) -> DataFrame:
