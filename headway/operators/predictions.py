@@ -27,23 +27,26 @@ def _change(later: str, earlier: str | Column) -> Column:
     return F.col(later).cast("bigint") - earlier
 
 
-def prediction_accuracy(silver: DataFrame, step_minutes: int = 5) -> DataFrame:
-    """Mean error of predictions per date, route and lead time, in steps of ``step_minutes``.
+def served_predictions(silver: DataFrame) -> DataFrame:
+    """Predictions before the last one for a trip at a stop, with that one's ``final_time`` and ``final_delay``.
 
-    The last prediction for a trip at a stop stands for what happened. Stops that are
-    still predicted in the last snapshot of their date may lie ahead and are left out.
-    ``silver`` is read twice and should be a stored table.
+    The last prediction stands for what happened. Stops that are still predicted in the last snapshot of
+    their date may lie ahead and are left out. ``silver`` is read twice and should be a stored table.
     """
     rows = timed(silver, "trip_id", "stop_id")
     ends = rows.groupBy("service_date").agg(F.max("feed_timestamp").alias("last_snapshot"))
     stop = Window.partitionBy(*TRIP_AND_STOP)
-    judged = (rows.withColumn("final_time", F.max("feed_timestamp").over(stop))
-              .withColumn("final_delay", F.max_by("delay_sec", "feed_timestamp").over(stop))
-              .where(F.col("feed_timestamp") < F.col("final_time"))
-              .join(ends, "service_date").where(F.col("final_time") < F.col("last_snapshot")))
+    return (rows.withColumn("final_time", F.max("feed_timestamp").over(stop))
+            .withColumn("final_delay", F.max_by("delay_sec", "feed_timestamp").over(stop))
+            .where(F.col("feed_timestamp") < F.col("final_time"))
+            .join(ends, "service_date").where(F.col("final_time") < F.col("last_snapshot")))
+
+
+def prediction_accuracy(silver: DataFrame, step_minutes: int = 5) -> DataFrame:
+    """Mean error of ``served_predictions`` per date, route and lead time, in steps of ``step_minutes``."""
     lead = F.expr(f"(final_time - feed_timestamp) div {60 * step_minutes} * {step_minutes}")
     error = _change("delay_sec", "final_delay")
-    return judged.groupBy("service_date", "route_id", lead.alias("lead_minutes")).agg(
+    return served_predictions(silver).groupBy("service_date", "route_id", lead.alias("lead_minutes")).agg(
         F.count("*").alias("n_predictions"), F.avg(error).alias("avg_error_sec"),
         F.avg(F.abs(error)).alias("avg_abs_error_sec"))
 

@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from headway import schemas
 from pyspark.sql import functions as F
 
-from headway.operators import (feeds, inventory, lateness, metrics, network, positions, predictions, punctuality,
-                               quality, status, vehicles)
+from headway.operators import (corrections, feeds, inventory, lateness, metrics, network, positions, predictions,
+                               punctuality, quality, status, vehicles)
 from headway.plans import daily, ingest, revisions, summaries
 from headway.session import shared_root, work_path
 from headway.sinks import warehouse
@@ -244,6 +244,15 @@ def prediction_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return predictions.prediction_accuracy(read_days(spark, silver_path, schemas.SILVER))
 
 
+def corrected_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predictions corrected by what was known from other trips at the time, from stored silver and evidence."""
+    silver_path, evidence_path = work_path(spark, "silver"), work_path(spark, "evidence")
+    dates = daily.bronze_to_silver(_round_lines(spark, tables_dir), silver_path)
+    silver = read_days(spark, silver_path, schemas.SILVER)
+    overwrite_days(corrections.evidence(silver), evidence_path, dates)
+    return corrections.corrected_delays(silver, read_days(spark, evidence_path, schemas.EVIDENCE))
+
+
 def prediction_stability(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much predictions move between snapshots, by date and route."""
     return predictions.prediction_stability(daily.silver_frame(_round_lines(spark, tables_dir)))

@@ -103,6 +103,15 @@ SUMMARIES = StructType([
     StructField("service_date", DateType()),
 ])
 
+# What served stops teach about predictions: the seconds between a vehicle's delay and the one predicted further on,
+# by how many tenths of them stayed.
+EVIDENCE = StructType([
+    StructField("known_from", LongType()),
+    StructField("trip_group", IntegerType()),
+    *[StructField(f"gap_sec_{tenth}", LongType()) for tenth in range(11)],
+    StructField("service_date", DateType()),
+])
+
 HOT = StructType([
     StructField("window_start", TimestampType()),
     StructField("window_end", TimestampType()),
