@@ -23,6 +23,10 @@ from headway.llm.storage import written
 WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 BUCKETS = 4096
+# A source has at least about this many blocks, shorter ones if need be, so that whole blocks can meet its target.
+LEAST_BLOCKS = 64
+# Slots made from one row, and by one task.
+SLOT_RUN, TASK_SLOTS = 65_536, 4_000_000
 
 
 def source_targets(sizes: list[int], weights: list[float], share: float = 1.5, most: float = 2.0) -> list[float]:
@@ -87,9 +91,10 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
 
     First frame, one row per document: ``doc_id``, ``source_no``, ``size``, ``source_size``, ``target``,
     ``start``, the number of its source's words before it, and ``row_no``, which tells rows with the same id
-    apart. Second frame, one row per slot: ``source_no``, ``shard``, ``turn`` (how often the block was used before) and ``block``. Weights repeat 5, 2, 1 over the
-    sources by code point, a null source last. One row per source is collected; ``sources`` are expected to be
-    few, documents are not.
+    apart, and ``block_words``, the length of its source's blocks: that given, or less for a small source.
+    Second frame, one row per slot: ``source_no``, ``shard``, ``turn`` (how often the block was used before)
+    and ``block``. Weights repeat 5, 2, 1 over the sources by code point, a null source last. One row per
+    source is collected; ``sources`` are expected to be few, documents are not.
     """
     spark = docs.sparkSession
     sized = written(docs.select(
@@ -99,12 +104,13 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
     names = sorted((s for s in totals if s is not None)) + [None] * (None in totals)
     sizes = [totals[s] for s in names]
     targets = source_targets(sizes, [WEIGHTS[i % len(WEIGHTS)] for i in range(len(names))])
-    blocks = [-(-n // block_words) for n in sizes]
+    lengths = [max(1, min(block_words, n // LEAST_BLOCKS)) for n in sizes]
+    blocks = [-(-n // length) for n, length in zip(sizes, lengths)]
     slots = [min(2 * b, round(t / n * b)) if n else 0 for n, b, t in zip(sizes, blocks, targets)]
 
     sources = spark.createDataFrame(
-        [(i, *row) for i, row in enumerate(zip(names, sizes, targets))],
-        "source_no int, name string, source_size long, target double")
+        [(i, *row) for i, row in enumerate(zip(names, sizes, targets, lengths))],
+        "source_no int, name string, source_size long, target double, block_words long")
     order = ["doc_id", "size"]
     known = (sized.join(F.broadcast(sources), F.col("source").eqNullSafe(F.col("name"))).drop("name", "source")
              .withColumn("bucket", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(BUCKETS))))
@@ -128,17 +134,21 @@ def plan_mix(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", so
         key = (source_no.astype("int64") * 1_000_003 + turn) * 1_000_003 + seed
         return pd.Series(permuted((slot % n_blocks).to_numpy(), n_blocks.to_numpy(), key.to_numpy()))
 
-    taken = (ranges.repartition(spark.sparkContext.defaultParallelism, "source_no", "shard")
-             .select("source_no", "shard", "n_blocks", F.explode(F.expr("sequence(first, first + n - 1)")).alias("slot"))
+    runs = ranges.select("source_no", "shard", "n_blocks", (F.col("first") + F.col("n") - 1).alias("last"),
+                         F.explode(F.expr(f"sequence(first, first + n - 1, {SLOT_RUN})")).alias("first"))
+    tasks = max(spark.sparkContext.defaultParallelism, -(-sum(slots) // TASK_SLOTS))
+    taken = (runs.repartition(tasks, "source_no", "first")
+             .select("source_no", "shard", "n_blocks",
+                     F.explode(F.expr(f"sequence(first, least(last, first + {SLOT_RUN - 1}))")).alias("slot"))
              .select("source_no", "shard", F.expr("slot div n_blocks").cast("int").alias("turn"),
                      block_of("slot", "n_blocks", "source_no").alias("block")))
     return placed, taken
 
 
-def _pieces(placed: DataFrame, block_words: int) -> DataFrame:
+def _pieces(placed: DataFrame) -> DataFrame:
     """One row for each block that a document has words in; a document without words has one with a null block."""
     return placed.withColumn("block", F.explode_outer(F.expr(
-        f"if(size > 0, sequence(start div {block_words}, (start + size - 1) div {block_words}), null)")))
+        "if(size > 0, sequence(start div block_words, (start + size - 1) div block_words), null)")))
 
 
 def words_taken(docs: DataFrame, block_words: int = 64, shards: int = 64, seed: int = 7) -> DataFrame:
@@ -150,10 +160,10 @@ def words_taken(docs: DataFrame, block_words: int = 64, shards: int = 64, seed:
     placed, taken = plan_mix(docs, block_words=block_words, shards=shards, seed=seed)
     # The optimizer takes the slots for as small as the ranges they come from; they must not be broadcast.
     uses = taken.groupBy("source_no", "block").agg(F.count("*").alias("uses")).hint("merge")
-    words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * block_words)
-             - F.greatest("start", F.col("block") * block_words))
+    words = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_words"))
+             - F.greatest("start", F.col("block") * F.col("block_words")))
     row = ["doc_id", "size", "source_size", "target", "source_no", "start", "row_no"]
-    return (_pieces(placed, block_words).join(uses, ["source_no", "block"], "left")
+    return (_pieces(placed).join(uses, ["source_no", "block"], "left")
             .groupBy(*row).agg(F.sum(F.coalesce(words * F.col("uses"), F.lit(0))).alias("taken"))
             .select("doc_id", "size", "source_size", "target", "taken"))
 
@@ -167,10 +177,10 @@ def mix(docs: DataFrame, block_words: int = 1024, shards: int = 64, seed: int =
     """
     placed, taken = plan_mix(docs, block_words=block_words, shards=shards, seed=seed)
     mixed_id, ranges_col = free_name(docs, "mixed_id"), free_name(docs, "mixed_ranges")
-    ranges = (_pieces(placed.where("size > 0"), block_words).join(taken.hint("merge"), ["source_no", "block"])
+    ranges = (_pieces(placed.where("size > 0")).join(taken.hint("merge"), ["source_no", "block"])
               .select(F.col("doc_id").alias("mixed_id"), "turn", F.struct(
-                  F.greatest(F.lit(0), F.col("block") * block_words - F.col("start")).alias("first"),
-                  ((F.col("block") + 1) * block_words - F.col("start")).alias("stop")).alias("range"))
+                  F.greatest(F.lit(0), F.col("block") * F.col("block_words") - F.col("start")).alias("first"),
+                  ((F.col("block") + 1) * F.col("block_words") - F.col("start")).alias("stop")).alias("range"))
               .groupBy("mixed_id", "turn").agg(F.array_sort(F.collect_list("range")).alias(ranges_col))
               .select(F.col("mixed_id").alias(mixed_id), ranges_col))
     chosen = docs.join(ranges, docs["doc_id"].eqNullSafe(ranges[mixed_id])).drop(mixed_id)
