@@ -1,8 +1,9 @@
 """Nearest vectors by inner product from sharded neighbour graphs.
 
 Distinct vectors are dealt to shards of bounded size. Each shard gets a directed
-graph with robust pruning, and every block of queries is beam-searched in every
-shard. The shards' answers are scored again in double precision and merged.
+graph with robust pruning. A shard stays in its task while the queries stream past
+and are beam-searched in blocks. The shards' answers are scored again in double
+precision and merged.
 """
 
 from __future__ import annotations
@@ -71,7 +72,7 @@ def _search_block(shard, queries: np.ndarray, most: int, beam: int) -> tuple[np.
         found = np.tile(np.arange(len(vectors)), (len(queries), 1))
     else:
         padded = np.column_stack([queries, np.zeros(len(queries))]).astype(np.float32)
-        found = beam_search(equal_lengths(vectors), graph, shard.start, padded, beam)
+        found = beam_search(equal_lengths(vectors), graph, int(shard.start), padded, beam)
     out = []
     for row, (query, near) in enumerate(zip(queries, found)):
         near = near[near >= 0]
@@ -94,23 +95,36 @@ def nearest(rows: DataFrame, is_query: Column, k: int = 20, id_col: str = "vec_i
     or hold null or non-finite components take no part. Only vectors with the same number of components are
     compared. Every other row is indexed. An empty table gives an empty result.
     """
+    spark = rows.sparkSession
     rows = rows.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"),
                        F.coalesce(is_query, F.lit(False)).alias("asks")).where(usable(F.col("vector")) & F.col("id").isNotNull())
     index = build_index(rows, k + 1, SHARD_ROWS)
     asking = written(rows.where("asks").select("id", "vector").withColumn("key", F.concat_ws(
         "-", F.xxhash64("vector"), F.xxhash64(F.reverse("vector")))), "query-vectors")
-    distinct = asking.groupBy("key").agg(F.first("vector").alias("vector"))
-    blocks = max(1, math.ceil(distinct.count() / QUERY_ROWS))
-    packed = (distinct.withColumn("dims", F.size("vector"))
-              .groupBy("dims", F.pmod(F.xxhash64("key"), F.lit(blocks)).alias("block"))
-              .agg(F.collect_list("key").alias("keys"), F.collect_list("vector").alias("queries")))
-    tasks = index.join(packed, "dims").repartition(max(1, blocks * index.count()), "shard", "block")
-
-    def search(parts: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in parts:
-            for task in part.itertuples(index=False):
-                row, ids, scores = _search_block(task, np.array(list(task.queries), np.float64), k + 1, beam)
-                yield pd.DataFrame({"key": np.array(task.keys, object)[row], "vec_id": ids, "score": scores})
+    shards = (index.agg(F.max("shard")).first()[0] or 0) + 1
+    # With fewer shards than cores, each is searched in several tasks, for a part of the queries.
+    parts = math.ceil(spark.sparkContext.defaultParallelism / shards)
+    place = ["shard", "dims", "part"]
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+    queries = (asking.groupBy("key").agg(F.first("vector").alias("query"))
+               .select("key", "query", F.size("query").alias("dims"), every(shards).alias("shard"))
+               .withColumn("part", F.pmod(F.xxhash64("key"), F.lit(parts)).cast("int")))
+    tasks = (index.withColumn("part", every(parts)).unionByName(queries, allowMissingColumns=True)
+             .repartition(shards * parts, *place)
+             .sortWithinPartitions(*place, F.col("key").isNotNull()))
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        held, shard = None, None
+        for batch in batches:
+            for at, rows in batch.groupby(place, sort=False):
+                if at != held:
+                    # Without a graph first, no vector of this length is in the shard.
+                    held, shard = at, next(rows[rows["key"].isna()].itertuples(index=False), None)
+                asked = rows[rows["key"].notna()]
+                for first in range(0, len(asked) if shard else 0, QUERY_ROWS):
+                    block = asked.iloc[first:first + QUERY_ROWS]
+                    row, ids, scores = _search_block(shard, np.array(block["query"].tolist(), np.float64), k + 1, beam)
+                    yield pd.DataFrame({"key": block["key"].to_numpy(object)[row], "vec_id": ids, "score": scores})
 
     nearest_first = [F.desc("score"), F.asc("vec_id")]
     found = tasks.mapInPandas(search, "key string, vec_id long, score double")

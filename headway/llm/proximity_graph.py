@@ -90,6 +90,8 @@ def build_graph(points: np.ndarray, degree: int = 32, beam: int = 48, slack: flo
         # Edges back, a bounded number for each point and block: the list is pruned again, so none is lost for good.
         heads, tails = graph[at].ravel(), np.repeat(at, degree)
         heads, tails = heads[heads >= 0], tails[heads >= 0]
+        if not len(heads):
+            continue  # a single point has no neighbours
         by_head = np.argsort(heads, kind="stable")
         heads, tails = heads[by_head], tails[by_head]
         targets, first, counts = np.unique(heads, return_index=True, return_counts=True)
