@@ -1,10 +1,15 @@
 """Remove passages of several lines that occur again elsewhere in the corpus.
 
-A passage is found by its pieces: chunks of lines, cut where a rolling hash over
-the hashes of neighbouring lines says so, and every two neighbouring lines, which
-reach to the passage's real ends. Of equal pieces the first one stays: that of the
-smallest document id, then the smallest place. Others are confirmed by a SHA-256
-digest of their bytes, and those that overlap are joined and removed as a whole.
+Texts are cut into chunks of lines where a rolling hash over the hashes of
+neighbouring lines says so, which finds the same chunks wherever a passage moves.
+Chunks that repeat settle most of a long passage. What they don't cover, such as
+short passages and a long one's ends, is found by every two neighbouring lines.
+Of equal pieces the first one stays: that of the smallest document id, then the
+smallest place. Pieces are equal if 128-bit BLAKE2 digests of their bytes are.
+
+Only lines with words count as neighbours; the lines between them, blank or
+ruled, belong to the piece. So a heading between blank lines is no passage, but a
+single line of ``LONG_LINE`` words or more is, in a text of several lines.
 """
 
 from __future__ import annotations
@@ -25,115 +30,96 @@ LEAST_LINES = 2
 DIVISOR = 2
 LONG_LINE = 50
 WORD = re.compile(r"\w")
+TEXT = ["doc_id", "text_hash"]
 
 
-def _rolled(lines: list[str]) -> np.ndarray:
-    """A hash of each line and the one before it."""
+def _chunks(lines: list[str]) -> list[tuple[int, int]]:
+    """(first line, line after the last) of each chunk of two lines or more."""
     hashes = np.array([xxhash.xxh3_64_intdigest(line) for line in lines], np.uint64)
     rolled = hashes.copy()
     rolled[1:] += hashes[:-1] * np.uint64(0x9E3779B97F4A7C15)
-    return rolled
-
-
-def _chunks(rolled: np.ndarray) -> list[tuple[int, int]]:
-    """(first line, line after the last) of each chunk of the lines with these hashes."""
     out, start = [], 0
     for end in (np.flatnonzero((rolled >> np.uint64(20)) % np.uint64(DIVISOR) == 0) + 1).tolist():
-        if end - start >= LEAST_LINES and len(rolled) - end >= LEAST_LINES:
+        if end - start >= LEAST_LINES and len(lines) - end >= LEAST_LINES:
             out.append((start, end))
             start = end
-    return [*out, (start, len(rolled))]
+    return [*out, (start, len(lines))]
 
 
-def pieces(lines: list[str]) -> list[tuple[int, int, int]]:
-    """(first line, line after the last, hash) of every two neighbouring lines and of each longer chunk."""
-    if len(lines) < LEAST_LINES:
+def pieces(text: str) -> list[tuple[bool, int | None, int, int, bytes]]:
+    """The chunks of ``text``, every two neighbouring lines, and every long line.
+
+    Each has: whether it is a chunk, the first line of the chunk that it lies in (none, if it reaches
+    into the next), its own first line, the line after its last, and its digest.
+    """
+    lines = text.split("\n")
+    at = [k for k, line in enumerate(lines) if WORD.search(line)]
+    if len(at) < LEAST_LINES:
         return []
-    rolled = _rolled(lines)
-    pairs = [(k, k + 2, h) for k, h in enumerate(rolled[1:].view(np.int64).tolist())]
-    return pairs + [(a, b, xxhash.xxh3_64_intdigest("\n".join(lines[a:b])) - 2 ** 63)
-                    for a, b in _chunks(rolled) if b - a > 2]
+    spans: list[tuple[bool, int | None, int, int]] = []
+    for first, end in _chunks([lines[k] for k in at]):
+        chunk = at[first]
+        spans.append((True, chunk, chunk, at[end - 1] + 1))
+        spans += [(False, chunk if k + 1 < end else None, at[k], at[k + 1] + 1)
+                  for k in range(first, min(end, len(at) - 1))]
+        spans += [(False, chunk, k, k + 1) for k in at[first:end] if len(lines[k].split()) >= LONG_LINE]
+    return [(*span, hashlib.blake2b("\n".join(lines[span[2]:span[3]]).encode(), digest_size=16).digest())
+            for span in spans]
+
+
+def _later_copies(found: DataFrame) -> DataFrame:
+    """The pieces that an earlier one equals. One that overlaps the first of its kind is a part of that."""
+    place = F.struct(*TEXT, "start")
+    firsts = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
+              .where("first != last").drop("last"))
+    elsewhere = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_hash") != F.col("first.text_hash"))
+    return found.join(firsts, "digest").where(elsewhere | (F.col("start") >= F.col("first.start") + F.col("stop")
+                                                           - F.col("start"))).drop("first", "digest")
 
 
-def joined_passages(lines: list[str], found: list[tuple[int, int]]) -> list[tuple[int, int]]:
-    """The passages that overlapping pieces make up.
+def repeated_pieces(docs: DataFrame) -> DataFrame:
+    """Per text with any, ``removals``: the (start, stop) of the pieces that repeat earlier ones.
 
-    A heading between blank lines is none: it takes two lines with words, or one of ``LONG_LINE`` words or more.
+    A text is named by its ``doc_id`` and ``text_hash``, so rows that share an id are told apart.
     """
-    out: list[tuple[int, int]] = []
-    for a, b in sorted(found):
-        if out and a < out[-1][1]:
-            out[-1] = (out[-1][0], max(b, out[-1][1]))
-        else:
-            out.append((a, b))
-    return [(a, b) for a, b in out if sum(map(bool, map(WORD.search, lines[a:b]))) > 1
-            or any(len(line.split()) >= LONG_LINE for line in lines[a:b])]
-
+    schema = T.StructType([
+        docs.schema["doc_id"], T.StructField("text_hash", T.LongType()), T.StructField("is_chunk", T.BooleanType()),
+        T.StructField("chunk", T.IntegerType()), T.StructField("start", T.IntegerType()),
+        T.StructField("stop", T.IntegerType()), T.StructField("digest", T.BinaryType())])
+    texts = (docs.where("doc_id is not null and text is not null")
+             .select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
 
-def _column(name: str, kind: T.DataType) -> T.StructField:
-    return T.StructField(name, kind)
+    def cut(rows: dict[str, list]) -> dict:
+        found = [(d, h, *piece) for d, h, text in zip(*(rows[c] for c in (*TEXT, "text"))) for piece in pieces(text)]
+        return dict(zip(schema.names, zip(*found))) or {name: [] for name in schema.names}
 
-
-def repeated_pieces(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``removals``, the (start, stop, hash) of each piece that repeats an earlier one byte for byte."""
-    place = [_column("doc_id", docs.schema["doc_id"].dataType), _column("start", T.IntegerType()),
-             _column("stop", T.IntegerType()), _column("hash", T.LongType())]
-    texts = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-
-    def hashed(rows: dict[str, list]) -> dict:
-        found = [(d, *piece) for d, text in zip(rows["doc_id"], rows["text"]) for piece in pieces(text.split("\n"))]
-        return dict(zip(("doc_id", "start", "stop", "hash"), map(list, zip(*found)))) or {c.name: [] for c in place}
-
-    places = written(map_slices(texts, hashed, T.StructType(place)), "line-pieces")
-    firsts = (places.groupBy("hash").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").drop("n"))
-    suspects = (places.join(firsts, "hash").groupBy("doc_id")
-                .agg(F.collect_set(F.struct("start", "stop", "hash")).alias("suspects")))
-
-    def digested(rows: dict[str, list]) -> dict:
-        out: dict[str, list] = {name: [] for name in ("doc_id", "start", "stop", "hash", "digest")}
-        for d, text, suspects in zip(*(rows[c] for c in ("doc_id", "text", "suspects"))):
-            lines = text.split("\n")
-            wanted = {(s["start"], s["stop"], s["hash"]) for s in suspects}
-            for a, b, h in filter(wanted.__contains__, pieces(lines)):
-                digest = hashlib.sha256("\n".join(lines[a:b]).encode()).digest()
-                for name, value in zip(out, (d, a, b, h, digest)):
-                    out[name].append(value)
-        return out
-
-    digests = written(map_slices(texts.join(suspects, "doc_id"), digested,
-                                 T.StructType([*place, _column("digest", T.BinaryType())])), "line-piece-digests")
-    kept = digests.join(firsts, "hash").where((F.col("doc_id") == F.col("first.doc_id"))
-                                              & (F.col("start") == F.col("first.start")))
-    kept = kept.groupBy("hash").agg(F.min("digest").alias("kept_digest"), F.first("first").alias("first"))
-    # Within a document, a piece that overlaps the first one is a part of it.
-    later = ((F.col("doc_id") != F.col("first.doc_id"))
-             | (F.col("start") >= F.col("first.start") + F.col("stop") - F.col("start")))
-    return (digests.join(kept, "hash").where(later & (F.col("digest") == F.col("kept_digest")))
-            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop", "hash")).alias("removals")))
+    found = written(map_slices(texts, cut, schema), "line-pieces")
+    settled = written(_later_copies(found.where("is_chunk")), "repeated-chunks")
+    open_pieces = found.where("not is_chunk").join(settled.select(*TEXT, "chunk"), [*TEXT, "chunk"], "left_anti")
+    removals = settled.select(*TEXT, "start", "stop").union(_later_copies(open_pieces).select(*TEXT, "start", "stop"))
+    return removals.groupBy(*TEXT).agg(F.collect_set(F.struct("start", "stop")).alias("removals"))
 
 
 def drop_repeated_lines(docs: DataFrame, count_col: str | None = None) -> DataFrame:
     """``docs`` without the passages that repeat earlier ones, with its own columns.
 
     Every row stays, one whose whole text repeats others with an empty text. Rows with a null id or text stay
-    as they are. ``n_chars``, if there is one, counts the new text. ``count_col`` adds the number of lines removed.
+    as they are, and so do equal rows. ``n_chars``, if there is one, counts the new text. ``count_col`` adds the
+    number of lines removed.
     """
-    removal_id, found_col = free_name(docs, "removal_id"), free_name(docs, "removals")
-    removals = repeated_pieces(docs).withColumnsRenamed({"doc_id": removal_id, "removals": found_col})
-    joined = docs.join(removals, docs["doc_id"] == removals[removal_id], "left").drop(removal_id)
+    id_col, hash_col, found_col = (free_name(docs, name) for name in ("removal_id", "removal_hash", "removals"))
+    removals = repeated_pieces(docs).withColumnsRenamed({"doc_id": id_col, "text_hash": hash_col,
+                                                         "removals": found_col})
+    joined = docs.join(removals, (docs["doc_id"] == removals[id_col])
+                       & (F.xxhash64(docs["text"]) == removals[hash_col]), "left").drop(id_col, hash_col)
     schema = T.StructType([*docs.schema.fields, *([T.StructField(count_col, T.LongType())] if count_col else [])])
 
     def rebuild(rows: dict[str, list]) -> dict:
         removed = []
         for k, (text, found) in enumerate(zip(rows["text"], rows.pop(found_col))):
-            gone: set[int] = set()
-            if found and text:
-                wanted = {(r["start"], r["stop"], r["hash"]) for r in found}
-                lines = text.split("\n")
-                repeated = [(a, b) for a, b, h in pieces(lines) if (a, b, h) in wanted]
-                gone = {i for a, b in joined_passages(lines, repeated) for i in range(a, b)}
-                rows["text"][k] = "\n".join(line for i, line in enumerate(lines) if i not in gone)
+            gone = {line for r in found or () for line in range(r["start"], r["stop"])}
+            if gone:
+                rows["text"][k] = "\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone)
             removed.append(len(gone))
         if "n_chars" in rows:
             rows["n_chars"] = [n if t is None else len(t) for n, t in zip(rows["n_chars"], rows["text"])]
