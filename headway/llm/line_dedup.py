@@ -70,8 +70,8 @@ def pieces(text: str) -> list[tuple[bool, int | None, int, int, bytes]]:
 def _later_copies(found: DataFrame) -> DataFrame:
     """The pieces that an earlier one equals. One that overlaps the first of its kind is a part of that."""
     place = F.struct(*TEXT, "start")
-    firsts = (found.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-              .where("first != last").drop("last"))
+    firsts = (found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+              .where("n > 1").drop("n"))
     elsewhere = (F.col("doc_id") != F.col("first.doc_id")) | (F.col("text_hash") != F.col("first.text_hash"))
     return found.join(firsts, "digest").where(elsewhere | (F.col("start") >= F.col("first.start") + F.col("stop")
                                                            - F.col("start"))).drop("first", "digest")
@@ -80,14 +80,15 @@ def _later_copies(found: DataFrame) -> DataFrame:
 def repeated_pieces(docs: DataFrame) -> DataFrame:
     """Per text with any, ``removals``: the (start, stop) of the pieces that repeat earlier ones.
 
-    A text is named by its ``doc_id`` and ``text_hash``, so rows that share an id are told apart.
+    A text is named by its ``doc_id`` and ``text_hash``, so rows that share an id are told apart. Repeats grow
+    with the corpus, so they are merged with other tables, never broadcast.
     """
     schema = T.StructType([
-        docs.schema["doc_id"], T.StructField("text_hash", T.LongType()), T.StructField("is_chunk", T.BooleanType()),
+        docs.schema["doc_id"], T.StructField("text_hash", T.IntegerType()), T.StructField("is_chunk", T.BooleanType()),
         T.StructField("chunk", T.IntegerType()), T.StructField("start", T.IntegerType()),
         T.StructField("stop", T.IntegerType()), T.StructField("digest", T.BinaryType())])
     texts = (docs.where("doc_id is not null and text is not null")
-             .select("doc_id", F.xxhash64("text").alias("text_hash"), "text"))
+             .select("doc_id", F.hash("text").alias("text_hash"), "text"))
 
     def cut(rows: dict[str, list]) -> dict:
         found = [(d, h, *piece) for d, h, text in zip(*(rows[c] for c in (*TEXT, "text"))) for piece in pieces(text)]
@@ -95,9 +96,10 @@ def repeated_pieces(docs: DataFrame) -> DataFrame:
 
     found = written(map_slices(texts, cut, schema), "line-pieces")
     settled = written(_later_copies(found.where("is_chunk")), "repeated-chunks")
-    open_pieces = found.where("not is_chunk").join(settled.select(*TEXT, "chunk"), [*TEXT, "chunk"], "left_anti")
+    open_pieces = found.where("not is_chunk").join(settled.select(*TEXT, "chunk").hint("merge"), [*TEXT, "chunk"], "left_anti")
     removals = settled.select(*TEXT, "start", "stop").union(_later_copies(open_pieces).select(*TEXT, "start", "stop"))
-    return removals.groupBy(*TEXT).agg(F.collect_set(F.struct("start", "stop")).alias("removals"))
+    return written(removals.groupBy(*TEXT).agg(F.collect_set(F.struct("start", "stop")).alias("removals")),
+                   "repeated-lines")
 
 
 def drop_repeated_lines(docs: DataFrame, count_col: str | None = None) -> DataFrame:
@@ -110,8 +112,8 @@ def drop_repeated_lines(docs: DataFrame, count_col: str | None = None) -> DataFr
     id_col, hash_col, found_col = (free_name(docs, name) for name in ("removal_id", "removal_hash", "removals"))
     removals = repeated_pieces(docs).withColumnsRenamed({"doc_id": id_col, "text_hash": hash_col,
                                                          "removals": found_col})
-    joined = docs.join(removals, (docs["doc_id"] == removals[id_col])
-                       & (F.xxhash64(docs["text"]) == removals[hash_col]), "left").drop(id_col, hash_col)
+    joined = docs.join(removals.hint("merge"), (docs["doc_id"] == removals[id_col])
+                       & (F.hash(docs["text"]) == removals[hash_col]), "left").drop(id_col, hash_col)
     schema = T.StructType([*docs.schema.fields, *([T.StructField(count_col, T.LongType())] if count_col else [])])
 
     def rebuild(rows: dict[str, list]) -> dict:
