@@ -4,9 +4,13 @@ import datetime as dt
 import os
 
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
+from headway.functions.feed_message import DECODED_FIELDS
 from headway.operators import metrics
 from headway.operators.lateness import late_rows_dropped
+from headway.sinks.landing import mark_finished_days
+from headway.sources.landing import read_markers
 from headway.streaming import day_status as status_stream
 from headway.streaming import ingest as ingest_stream
 from headway.streaming import live
@@ -161,6 +165,27 @@ def test_ingest_stream_lands_repeated_snapshots_once(spark, scratch):
     assert read_landed(spark, landing, "trip_updates").count() == 1
 
 
+def test_ingest_trigger_runs_few_jobs_and_marks_finished_days(spark, scratch):
+    # Made up for the test: four snapshots of both feeds without entities, a day apart.
+    rows = [(f"archive/{kind}/{i}.pb", kind, True, T0 + 86400 * i, [], dt.datetime(2026, 1, 20)) for i, kind in
+            enumerate(["trip_updates", "vehicle_positions"] * 2)]
+    decoded = spark.createDataFrame(rows, StructType([
+        StructField("archive_path", StringType()), StructField("feed_type", StringType()), *DECODED_FIELDS,
+        StructField("fetched_at", TimestampType())])).coalesce(1)
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # as it is in a stream's batches
+    spark.sparkContext.setJobGroup(scratch, "one trigger")
+    try:
+        ingest_stream.land_batch(scratch)(decoded, 0)
+        assert len(spark.sparkContext.statusTracker().getJobIdsForGroup(scratch)) <= 3
+    finally:
+        spark.sparkContext.setJobGroup("other", "")
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    marked = ["2026-01-15", "2026-01-16", "2026-01-17"]
+    assert sorted(r.landing_date for r in read_markers(spark, scratch).collect()) == marked
+    assert [d.isoformat() for d in mark_finished_days(spark, scratch)] == marked
+
+
 def test_lateness_uses_the_watermark_of_all_earlier_batches(spark, scratch):
     # After feed times T0+1000 and T0+2000 the watermark is T0+1880, so the window of a
     # row at T0+1300 (ending T0+1500) has closed, although it was open one batch earlier.
