@@ -9,6 +9,7 @@ ones, while its credit lasts. What is left of it counts in the next sequence.
 from __future__ import annotations
 
 import os
+import re
 from array import array
 from collections import Counter
 from collections.abc import Iterator
@@ -30,37 +31,64 @@ PARTITION_SEQUENCES = 512
 PACKET = 1024  # a longer document is sent in parts, so that it doesn't fill sequences alone
 
 
-class WordTokenizer:
+# A word of Latin letters, which lower-casing leaves composed, and punctuation after it: two pieces to these tokenizers.
+LATIN_WORD = re.compile(r"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u00ff]+)([!-/:-@\[-`{-~]{0,20})")
+
+
+def byte_characters() -> dict[int, str]:
+    """The characters that stand for the bytes in byte-level vocabularies that are not printable by themselves."""
+    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
+    return {byte: chr(256 + n) for n, byte in enumerate(b for b in range(256) if b not in printable)}
+
+
+class WordTokenizer(dict):
     """A tokenizer of lower-case words, whose tokens never reach over white space, that remembers words.
 
-    Most words of a text are frequent ones, so this saves most of the work. Once ``remembered`` words are known,
-    they become the older half of the memory, of which only words that come again are kept.
+    It is itself the memory: the tokens of each word as unsigned 32-bit integers. Most words of a text are frequent
+    ones, so this saves most of the work. Once ``remembered`` words are known, they become the older half of the
+    memory, of which only words that come again are kept.
     """
 
     def __init__(self, path: str, remembered: int = 300_000, longest: int = 40):
+        super().__init__()
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # the tasks run side by side already
-        self.tokenizer, self.known, self.older = Tokenizer.from_file(path), {}, {}
+        self.tokenizer, self.older, self.long = Tokenizer.from_file(path), {}, []
         self.model, self.remembered, self.longest = self.tokenizer.model, remembered, longest
+        self.characters, self.marks = byte_characters(), lru_cache(maxsize=10_000)(self.piece)
+
+    def piece(self, text: str) -> bytes:
+        """The tokens of one piece of a word, given as the characters of its bytes."""
+        return array("I", [t.id for t in self.model.tokenize(text)]).tobytes()
+
+    def letters(self, word: str) -> bytes:
+        """The tokens of Latin letters, which need no rules but the model's."""
+        word = word.lower()
+        return self.piece(word if word.isascii() else word.encode().decode("latin-1").translate(self.characters))
+
+    def __missing__(self, word: str) -> bytes:
+        ids = self.older.get(word)
+        if ids is None:
+            if pieces := LATIN_WORD.fullmatch(word):
+                letters, marks = pieces.groups()
+                ids = self.get(letters) or self.letters(letters)
+                if marks:
+                    ids += self.marks(marks)
+            else:
+                ids = array("I", self.tokenizer.encode(word, add_special_tokens=False).ids).tobytes()
+            if len(word) > self.longest:
+                self.long.append(word)
+        self[word] = ids
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The tokens of each text as unsigned 32-bit integers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = [word for word in set().union(*split) if word not in self.known]
-        self.known.update((word, self.older[word]) for word in new if word in self.older)
-        new = [word for word in new if word not in self.known]
-        # To these tokenizers, ASCII letters are one lower-case word each, which needs no rules but the model's.
-        plain = [word for word in new if word.isascii() and word.isalpha()]
-        others = [word for word in new if not (word.isascii() and word.isalpha())]
-        for word in plain:
-            self.known[word] = array("I", [t.id for t in self.model.tokenize(word.lower())]).tobytes()
-        for word, e in zip(others, self.tokenizer.encode_batch_fast(others, add_special_tokens=False)):
-            self.known[word] = array("I", e.ids).tobytes()
-        out = [b"".join(map(self.known.__getitem__, words)) for words in split]
-        for word in new:
-            if len(word) > self.longest:
-                del self.known[word]
-        if len(self.known) > self.remembered:
-            self.known, self.older = {}, self.known
+        out = [b"".join(map(self.__getitem__, text.replace("\n", " ").split(" "))) for text in texts]
+        for word in self.long:
+            del self[word]
+        self.long.clear()
+        if len(self) > self.remembered:
+            self.older = dict(self)
+            self.clear()
         return out
 
 

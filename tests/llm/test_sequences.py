@@ -82,6 +82,21 @@ def test_remembered_words_have_the_tokens_of_the_whole_text(tokenizer_path):
         assert [np.frombuffer(ids, "<u4").tolist() for ids in codec.encode(texts)] == whole
 
 
+def test_words_of_latin_letters_need_only_the_model(tokenizer_path):
+    codec = packing.WordTokenizer(tokenizer_path)
+    whole, sent = codec.tokenizer, []
+
+    class Recorder:
+        def encode(self, word, **options):
+            sent.append(word)
+            return whole.encode(word, **options)
+
+    codec.tokenizer = Recorder()
+    text = "Élan, naïve FAÇADE; (odd) don't stop!... ÿes' élan"
+    assert np.frombuffer(*codec.encode([text]), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
+    assert sent == ["(odd)", "don't"]
+
+
 def test_packed_sequences_hold_every_token_once(spark, tokenizer_path, monkeypatch):
     from tokenizers import Tokenizer
     monkeypatch.setattr(packing, "PARTITION_SEQUENCES", 4)
