@@ -78,6 +78,17 @@ def test_restart_gives_the_same_hot_table(spark, scratch):
     assert table(f"{full}/hot") == table(f"{part}/hot")
 
 
+def test_all_cores_parse_a_single_file(spark, scratch):
+    landing = f"{scratch}/landing"
+    land(landing, "2026-01-15", f"trip_updates_{T0}.json", [rec(T0, str(i % 7)) for i in range(6000)], 0)
+    run = live.live_route_delay(spark, landing, f"{scratch}/hot", f"{scratch}/ck")
+    tracker = spark.sparkContext.statusTracker()
+    stages = [stage for job in tracker.getJobIdsForGroup(str(run.progress[0].runId))
+              for stage in tracker.getJobInfo(job).stageIds]
+    assert tracker.getStageInfo(min(stages)).numTasks >= 4
+    assert live.read_hot(spark, f"{scratch}/hot").agg(F.sum("n_predictions")).first()[0] == 6000
+
+
 def test_hot_table_keys_read_back_unchanged(spark, scratch):
     landing = f"{scratch}/landing"
     # Both windows start at 01:30 in New York, on either side of the clock change on 2026-11-01.
