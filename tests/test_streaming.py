@@ -176,6 +176,23 @@ def test_ingest_stream_lands_repeated_snapshots_once(spark, scratch):
     assert read_landed(spark, landing, "trip_updates").count() == 1
 
 
+def test_small_triggers_write_few_state_files(spark, scratch):
+    archive = f"{scratch}/archive/trip_updates/2026-01-15"
+    os.makedirs(archive)
+    # Made up for the test: a payload that cannot decode.
+    with open(f"{archive}/a.pb", "wb") as fh:
+        fh.write(b"?")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "40")
+    try:
+        ingest_stream.ingest_feeds_stream(spark, f"{scratch}/archive", f"{scratch}/landing", f"{scratch}/ck",
+                                          max_files_per_trigger=8)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "40"
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert len([name for name in os.listdir(f"{scratch}/ck/state/0") if name.isdigit()]) == 8
+
+
 def test_ingest_trigger_runs_few_jobs_and_marks_finished_days(spark, scratch):
     # Made up for the test: four snapshots of both feeds without entities, a day apart.
     rows = [(f"archive/{kind}/{i}.pb", kind, True, T0 + 86400 * i, [], dt.datetime(2026, 1, 20)) for i, kind in
