@@ -176,6 +176,18 @@ def test_ingest_stream_lands_repeated_snapshots_once(spark, scratch):
     assert read_landed(spark, landing, "trip_updates").count() == 1
 
 
+def test_live_trigger_of_one_file_keeps_state_and_hot_rows_in_one_task(spark, scratch):
+    os.makedirs(f"{scratch}/landing/2026-01-15")
+    with open(f"{scratch}/landing/2026-01-15/trip_updates_{T0}.json", "w") as out:
+        out.write("\n".join(json_line(feed_timestamp=T0, route_id=f"N{i}", arrival_delay=i) for i in range(40)))
+    hot = f"{scratch}/hot"
+    run = live.live_route_delay(spark, f"{scratch}/landing", hot, f"{scratch}/ck")
+    assert [op.numShufflePartitions for op in run.progress[0].stateOperators] == [1]
+    assert live.read_hot(spark, hot).count() == 40
+    (hour,) = [name for name in os.listdir(hot) if name.startswith("hour_epoch=")]
+    assert len([name for name in os.listdir(f"{hot}/{hour}") if name.endswith(".parquet")]) == 1
+
+
 def test_small_triggers_write_few_state_files(spark, scratch):
     archive = f"{scratch}/archive/trip_updates/2026-01-15"
     os.makedirs(archive)
